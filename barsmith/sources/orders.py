@@ -31,7 +31,7 @@ def parse_create_time(c="create_time", tz: str = NY) -> Column:
     ms_bar = F.regexp_extract(c, r"\|\s*(\d+)\s*ms", 1)
     frac = F.regexp_extract(c, r"^.{19}\.(\d+)", 1)
     ms = (F.when(ms_bar != "", ms_bar.cast("long"))
-          .when(frac != "", (F.concat(F.lit("0."), frac).cast("double") * 1000).cast("long"))
+          .when(frac != "", F.rpad(F.substring(frac, 1, 3), 3, "0").cast("long"))
           .otherwise(F.lit(0)))
     local = F.timestamp_micros(F.unix_micros(base) + ms * 1000)
     return F.to_utc_timestamp(local, tz)
