@@ -197,12 +197,16 @@ def scan_bars(bars: DataFrame, tickers, start, end) -> DataFrame:
 
 
 def read_bar_files(spark: SparkSession, paths: Iterable[str] | str) -> DataFrame:
-    """Read delivered CSV files (plain or gzip) with the fixed schema."""
+    """Read delivered CSV files (plain or gzip) with the fixed schema.
+
+    ``paths`` are files, globs or folders; folders are searched recursively
+    for ``*.csv`` and ``*.csv.gz``."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     if not paths:
         return spark.createDataFrame([], RAW_CSV_SCHEMA)
     return (spark.read.schema(RAW_CSV_SCHEMA)
             .option("header", True).option("enforceSchema", False)
+            .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv*")
             .option("nanValue", "NaN").option("mode", "FAILFAST")
             .csv(paths))
 
@@ -228,11 +232,6 @@ def write_bars(stored: DataFrame, path: str, replace: bool = False) -> None:
      .write.mode("overwrite" if replace else "append").partitionBy("date").parquet(path))
 
 
-def bar_file_globs(root: str) -> list[str]:
-    """Every daily file below ``root`` (any depth), plain and gzip."""
-    return [f"{root.rstrip('/')}/**/*.csv", f"{root.rstrip('/')}/**/*.csv.gz"]
-
-
 def _existing(spark: SparkSession, patterns: list[str]) -> list[str]:
     """Keep only glob patterns that match at least one file."""
     jvm = spark.sparkContext._jvm
@@ -247,27 +246,29 @@ def _existing(spark: SparkSession, patterns: list[str]) -> list[str]:
     return out
 
 
+STORED_SCHEMA = T.StructType([
+    T.StructField("ticker", T.StringType()), T.StructField("volume", T.DoubleType()),
+    T.StructField("open", T.DoubleType()), T.StructField("close", T.DoubleType()),
+    T.StructField("high", T.DoubleType()), T.StructField("low", T.DoubleType()),
+    T.StructField("window_start", T.TimestampType()), T.StructField("transactions", T.LongType()),
+    T.StructField("date", T.DateType()),
+])
+
+
 def import_bar_files(spark: SparkSession, root: str, table_path: str, mode: str = "append",
                      patterns: list[str] | None = None) -> DataFrame:
-    """Import every ``*.csv``/``*.csv.gz`` under ``root`` into the bar table.
+    """Import every ``*.csv``/``*.csv.gz`` below ``root`` (or below the
+    folders in ``patterns``) into the bar table.
 
     ``mode`` is ``append`` (adds rows; a rerun duplicates them, as delivered)
     or ``replace`` (empties the table first).  Returns the stored table.
     """
     if mode not in ("append", "replace"):
         raise ValueError("mode must be 'append' or 'replace'")
-    pats = _existing(spark, patterns if patterns is not None else _recursive_globs(root))
-    stored = to_stored(read_bar_files(spark, pats)) if pats else None
-    if stored is None:
-        empty = spark.createDataFrame([], RAW_CSV_SCHEMA)
-        stored = to_stored(empty)
-    write_bars(stored, table_path, replace=(mode == "replace"))
-    return spark.read.parquet(table_path).select(*STORED_COLUMNS)
-
-
-def _recursive_globs(root: str) -> list[str]:
-    r = root.rstrip("/")
-    return [f"{r}/{'*/' * depth}*.csv{ext}" for depth in range(0, 4) for ext in ("", ".gz")]
+    pats = _existing(spark, patterns if patterns is not None else [root])
+    raw = read_bar_files(spark, pats) if pats else spark.createDataFrame([], RAW_CSV_SCHEMA)
+    write_bars(to_stored(raw), table_path, replace=(mode == "replace"))
+    return spark.read.schema(STORED_SCHEMA).parquet(table_path).select(*STORED_COLUMNS)
 
 
 def month_folders(as_of: _dt.date, months: int) -> list[str]:
@@ -288,7 +289,7 @@ def recent_month_globs(root: str, as_of: _dt.date, months: int) -> list[str]:
     r = root.rstrip("/")
     if months <= 0:
         return [f"{r}/*.csv", f"{r}/*.csv.gz"]
-    return [f"{r}/{ym}/*.csv{ext}" for ym in month_folders(as_of, months) for ext in ("", ".gz")]
+    return [f"{r}/{ym}" for ym in month_folders(as_of, months)]
 
 
 def import_recent_months(spark: SparkSession, root: str, table_path: str,

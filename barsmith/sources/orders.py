@@ -42,9 +42,13 @@ def plain_ticker(code: str = "code") -> Column:
     return F.upper(F.expr(f"substr({code}, instr({code}, '.') + 1)"))
 
 
-def order_fills(history: DataFrame) -> DataFrame:
-    """Distinct filled records as fills: account_id, seq, ts, ticker, side, qty, price."""
-    h = history.select(*ORDER_COLUMNS).distinct()
+def order_fills(history: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Distinct filled records as fills: account_id, seq, ts, ticker, side, qty, price.
+
+    ``dedupe=False`` skips the exact-repeat removal (streams drop repeats
+    within a watermark instead)."""
+    h = history.select(*ORDER_COLUMNS)
+    h = h.distinct() if dedupe else h
     h = h.where(F.upper("order_status").contains("FILLED") & (F.col("dealt_qty") > 0))
     return h.select("account_id", F.col("order_id").alias("seq"),
                     parse_create_time("create_time").alias("ts"),
