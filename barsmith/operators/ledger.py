@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.time import NY, local_date
-from barsmith.operators.series import RN, running
+from barsmith.operators.series import running
 
 PER_SHARE = 0.005
 BPS = 1.0
@@ -112,16 +112,16 @@ def positions(fills: DataFrame, keys=("account_id",)) -> DataFrame:
     pk = [*keys, "ticker"]
     f = fills.withColumn("_d", signed_qty().cast("long"))
     s = running(f, pk, {"_S": ("sum", "_d")}, tiebreak=["seq"])
-    s = running(s.drop(RN), pk, {"_M": ("min", "_S")}, tiebreak=["seq"])
-    s = s.withColumn("_held", F.col("_S") - F.least(F.lit(0), F.col("_M")))
+    s = running(s, pk, {"_M": ("min", "_S")}, tiebreak=["seq"])
+    s = s.withColumn("_held", F.col("_S") - F.least(F.lit(0), F.col("_M"))).withColumn("_o", F.struct("ts", "seq"))
     last = s.groupBy(*pk).agg(
-        F.max(F.when(F.col("_held") <= 0, F.col(RN))).alias("_reset"),
-        F.max_by("_held", RN).alias("_final"),
-        F.max_by("price", RN).alias("last_price"))
+        F.max(F.when(F.col("_held") <= 0, F.col("_o"))).alias("_reset"),
+        F.max_by("_held", "_o").alias("_final"),
+        F.max_by("price", "_o").alias("last_price"))
     open_ = last.where(F.col("_final") > 0)
-    ep = s.join(open_, pk).where(F.col("_reset").isNull() | (F.col(RN) > F.col("_reset")))
+    ep = s.join(open_, pk).where(F.col("_reset").isNull() | (F.col("_o") > F.col("_reset")))
     g = ep.groupBy(*pk, "_final", "last_price").agg(
-        F.array_sort(F.collect_list(F.struct(RN, "_d", "price"))).alias("_f"))
+        F.array_sort(F.collect_list(F.struct("_o", "_d", "price"))).alias("_f"))
     fold = F.aggregate(
         "_f", F.struct(F.lit(0.0).alias("avg"), F.lit(0).cast("long").alias("held")),
         lambda acc, x: F.when(x["_d"] > 0, F.struct(
@@ -136,8 +136,8 @@ def audit_fills(fills: DataFrame, starting_cash: float = STARTING_CASH) -> DataF
     """Running cash per account and quantity per (account, ticker), with
     overdraft and oversell flags (fees ignored)."""
     f = fills.withColumn("_dc", -signed_qty() * F.col("price")).withColumn("_d", signed_qty().cast("long"))
-    a = running(f, ["account_id"], {"_cash": ("sum", "_dc")}, tiebreak=["seq"]).drop(RN)
-    b = running(a, ["account_id", "ticker"], {"qty_after": ("sum", "_d")}, tiebreak=["seq"]).drop(RN)
+    a = running(f, ["account_id"], {"_cash": ("sum", "_dc")}, tiebreak=["seq"])
+    b = running(a, ["account_id", "ticker"], {"qty_after": ("sum", "_d")}, tiebreak=["seq"])
     cash = F.lit(float(starting_cash)) + F.col("_cash")
     return b.select("seq", "account_id", "ticker", cash.alias("cash_after"),
                     F.col("qty_after").cast("long"), (cash < 0).alias("overdraft"),
@@ -259,7 +259,7 @@ def signal_exits(entries: DataFrame, drive: DataFrame, keys=("ticker",)) -> Data
     """
     keys = list(keys)
     d = drive.select(*keys, "ts", "bear", "price").withColumn("_b", F.col("bear").cast("long"))
-    d = running(d, keys, {"_nb": ("sum", "_b")}).drop(RN)
+    d = running(d, keys, {"_nb": ("sum", "_b")})
     qty = F.col("qty") if "qty" in entries.columns else F.lit(1).cast("long")
     e = entries.select(*keys, "ts", qty.alias("_q")).join(d.select(*keys, "ts", "_nb"), [*keys, "ts"])
     sold = e.groupBy(*keys, (F.col("_nb") + 1).alias("_nb")).agg(F.sum("_q").alias("qty"))

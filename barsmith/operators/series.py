@@ -88,49 +88,75 @@ def ema_halo(*spans: int, tol: float = 1e-18) -> int:
     return out
 
 
+def _blocks(df: DataFrame, ts: str, block_micros: int, block_col: str | None):
+    if block_col is not None:
+        return df, block_col
+    return df.withColumn("_blk", F.floor(F.unix_micros(F.col(ts)) / block_micros)), "_blk"
+
+
 def forward_fill(df: DataFrame, keys: list[str], cols: list[str], ts: str = "ts",
-                 tiebreak=(), block_micros: int = DAY_MICROS) -> DataFrame:
+                 tiebreak=(), block_micros: int = DAY_MICROS, block_col: str | None = None) -> DataFrame:
     """Replace NULLs in ``cols`` by the latest earlier non-NULL value of the key.
 
-    Exact two-level scan: fill inside each chunk, then carry each chunk's
-    last value forward over the (small) table of chunks.
+    Exact two-level scan over time blocks (a day by default): fill inside
+    each (key, block), then carry each block's last value forward over the
+    small table of blocks.  A task holds one key-block at a time.
     """
     keys = list(keys)
-    s = with_chunks(with_row_index(df, keys, ts, tiebreak, block_micros), 0)
-    w = Window.partitionBy(*keys, CHUNK).orderBy(RN).rowsBetween(Window.unboundedPreceding, 0)
+    d, blk = _blocks(df, ts, block_micros, block_col)
+    order = [F.col(ts), *[F.col(t) for t in tiebreak]]
+    w = Window.partitionBy(*keys, blk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     for c in cols:
-        s = s.withColumn(c, F.last(c, ignorenulls=True).over(w))
-    last = s.groupBy(*keys, CHUNK).agg(*[
-        F.max_by(c, F.when(F.col(c).isNotNull(), F.col(RN))).alias("_c_" + c) for c in cols])
-    wc = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = last.select(*keys, CHUNK, *[
-        F.last("_c_" + c, ignorenulls=True).over(wc).alias("_c_" + c) for c in cols])
-    s = s.join(carry, [*keys, CHUNK], "left")
+        d = d.withColumn(c, F.last(c, ignorenulls=True).over(w))
+    rank = F.struct(*order)
+    last = d.groupBy(*keys, blk).agg(*[
+        F.max_by(c, F.when(F.col(c).isNotNull(), rank)).alias("_c_" + c) for c in cols])
+    wc = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.select(*keys, blk, *[F.last("_c_" + c, ignorenulls=True).over(wc).alias("_c_" + c) for c in cols])
+    d = d.join(carry, [*keys, blk], "left")
     for c in cols:
-        s = s.withColumn(c, F.coalesce(F.col(c), F.col("_c_" + c))).drop("_c_" + c)
-    return s.drop(CHUNK, HALO, RN)
+        d = d.withColumn(c, F.coalesce(F.col(c), F.col("_c_" + c))).drop("_c_" + c)
+    return d if block_col is not None else d.drop(blk)
+
+
+def previous(df: DataFrame, keys: list[str], col: str, out: str, ts: str = "ts", tiebreak=(),
+             block_micros: int = DAY_MICROS, block_col: str | None = None) -> DataFrame:
+    """``out`` = ``col`` of the previous row of the key (NULL on the first),
+    computed per (key, block) with the previous block's last value carried in."""
+    keys = list(keys)
+    d, blk = _blocks(df, ts, block_micros, block_col)
+    order = [F.col(ts), *[F.col(t) for t in tiebreak]]
+    w = Window.partitionBy(*keys, blk).orderBy(*order)
+    d = d.withColumn(out, F.lag(col).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    last = d.groupBy(*keys, blk).agg(F.max_by(col, F.struct(*order)).alias("_lastv"))
+    wc = Window.partitionBy(*keys).orderBy(blk)
+    carry = last.select(*keys, blk, F.lag("_lastv").over(wc).alias("_carry"))
+    d = d.join(carry, [*keys, blk], "left")
+    d = d.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out))).drop("_first", "_carry")
+    return d if block_col is not None else d.drop(blk)
 
 
 def running(df: DataFrame, keys: list[str], specs: dict, ts: str = "ts", tiebreak=(),
-            block_micros: int = DAY_MICROS) -> DataFrame:
+            block_micros: int = DAY_MICROS, block_col: str | None = None) -> DataFrame:
     """Inclusive running aggregates per key in (ts, tiebreak) order.
 
     ``specs`` maps an output name to ``(fn, column)`` with fn ``sum``,
     ``min`` or ``max``.  Exact two-level scan: a running aggregate inside
-    each chunk plus the aggregate of all earlier chunks, read from the small
-    table of chunk totals.
+    each (key, time block) plus the aggregate of all earlier blocks, read
+    from the small table of block totals.
     """
     keys = list(keys)
-    s = with_chunks(with_row_index(df, keys, ts, tiebreak, block_micros), 0)
-    w = Window.partitionBy(*keys, CHUNK).orderBy(RN).rowsBetween(Window.unboundedPreceding, 0)
+    d, blk = _blocks(df, ts, block_micros, block_col)
+    order = [F.col(ts), *[F.col(t) for t in tiebreak]]
+    w = Window.partitionBy(*keys, blk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     fns = {"sum": F.sum, "min": F.min, "max": F.max}
     for out, (fn, c) in specs.items():
-        s = s.withColumn(out, fns[fn](c).over(w))
-    tot = s.groupBy(*keys, CHUNK).agg(*[fns[fn](c).alias("_t_" + out) for out, (fn, c) in specs.items()])
-    wc = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = tot.select(*keys, CHUNK, *[fns[fn]("_t_" + out).over(wc).alias("_t_" + out)
-                                       for out, (fn, c) in specs.items()])
-    s = s.join(carry, [*keys, CHUNK], "left")
+        d = d.withColumn(out, fns[fn](c).over(w))
+    tot = d.groupBy(*keys, blk).agg(*[fns[fn](c).alias("_t_" + out) for out, (fn, c) in specs.items()])
+    wc = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    carry = tot.select(*keys, blk, *[fns[fn]("_t_" + out).over(wc).alias("_t_" + out)
+                                     for out, (fn, c) in specs.items()])
+    d = d.join(carry, [*keys, blk], "left")
     for out, (fn, c) in specs.items():
         t = F.col("_t_" + out)
         if fn == "sum":
@@ -139,5 +165,5 @@ def running(df: DataFrame, keys: list[str], specs: dict, ts: str = "ts", tiebrea
             v = F.when(t.isNull(), F.col(out)).otherwise(F.least(F.col(out), t))
         else:
             v = F.when(t.isNull(), F.col(out)).otherwise(F.greatest(F.col(out), t))
-        s = s.withColumn(out, v).drop("_t_" + out)
-    return s.drop(CHUNK, HALO)
+        d = d.withColumn(out, v).drop("_t_" + out)
+    return d if block_col is not None else d.drop(blk)

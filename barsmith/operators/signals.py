@@ -9,8 +9,7 @@ from pyspark.sql import types as T
 
 from barsmith.functions.rules import check_condition, condition_sql
 from barsmith.operators.joins import asof_join
-from barsmith.operators.series import (CHUNK, RN, drop_halo, series_window,
-                                       with_chunks, with_row_index)
+from barsmith.operators.series import forward_fill, previous
 
 RULES_SCHEMA = T.StructType([
     T.StructField("rules", T.ArrayType(T.StructType([
@@ -100,14 +99,11 @@ def throttle_signals(signals: DataFrame, minutes: int = 5, keys=("ticker",)) ->
     independent.  Each run is folded in order with ``aggregate``.
     """
     keys = list(keys)
-    s = with_chunks(with_row_index(signals, keys), 1)
-    w = series_window(keys)
-    gap = F.col("ts") >= F.lag("ts").over(w) + F.expr(f"INTERVAL {int(minutes)} MINUTES")
-    s = drop_halo(s.withColumn("_start", F.coalesce(gap, F.lit(True))))
-    # Run id: the row number of the run's first signal (a chunked running max).
-    s = s.withColumn("_sid", F.when(F.col("_start"), F.col(RN)))
-    from barsmith.operators.series import forward_fill
-    s = forward_fill(s.drop(RN).withColumn("_rts", F.col("ts")), keys, ["_sid"], ts="_rts")
+    s = previous(signals.select(*keys, "ts"), keys, "ts", "_prev")
+    gap = F.col("ts") >= F.col("_prev") + F.expr(f"INTERVAL {int(minutes)} MINUTES")
+    # Run id: the time of the run's first signal, carried forward.
+    s = s.withColumn("_sid", F.when(F.coalesce(gap, F.lit(True)), F.col("ts")))
+    s = forward_fill(s, keys, ["_sid"])
     runs = s.groupBy(*keys, "_sid").agg(F.array_sort(F.collect_list("ts")).alias("_ts"))
     fold = F.aggregate(
         "_ts",
