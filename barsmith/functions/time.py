@@ -19,8 +19,12 @@ def col(c) -> Column:
 
 
 def ns_to_ts(ns) -> Column:
-    """Epoch nanoseconds to a UTC timestamp, truncated to microseconds."""
-    return F.timestamp_micros(F.floor(col(ns) / F.lit(1000)).cast("long"))
+    """Epoch nanoseconds to a UTC timestamp, truncated to microseconds.
+
+    Integer arithmetic only: a double cannot hold epoch nanoseconds exactly.
+    """
+    n = col(ns).cast("decimal(20,0)")
+    return F.timestamp_micros(F.floor(n / F.lit(1000)).cast("long"))
 
 
 def local_micros(ts, tz: str = NY) -> Column:

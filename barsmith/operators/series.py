@@ -52,11 +52,11 @@ def with_row_index(df: DataFrame, keys: list[str], ts: str = "ts", tiebreak=(),
     return d if block_col is not None else d.drop(blk)
 
 
-def chunk_size(halo: int, chunk_rows: int = CHUNK_ROWS) -> int:
-    return max(chunk_rows, 4 * (halo + 1))
+def chunk_size(halo: int, chunk_rows: int | None = None) -> int:
+    return max(chunk_rows or CHUNK_ROWS, 4 * (halo + 1))
 
 
-def with_chunks(df: DataFrame, halo: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def with_chunks(df: DataFrame, halo: int, chunk_rows: int | None = None) -> DataFrame:
     """Add ``_chunk`` and ``_halo``; the last ``halo`` rows of each chunk are
     copied into the next chunk with ``_halo`` true."""
     size = chunk_size(halo, chunk_rows)

@@ -82,6 +82,14 @@ def invalid_reason(df: DataFrame) -> Column:
     return F.when(r != "", r)
 
 
+def is_valid(df: DataFrame) -> Column:
+    """True for a normalized bar with all prices, high >= low and a
+    non-negative volume."""
+    return (F.col("open").isNotNull() & F.col("high").isNotNull() & F.col("low").isNotNull()
+            & F.col("close").isNotNull() & (F.col("high") >= F.col("low"))
+            & F.col("volume").isNotNull() & (F.col("volume") >= 0))
+
+
 def quarantine_bars(raw: DataFrame) -> DataFrame:
     """Normalized raw rows that fail validation, with a ``reason``."""
     n = normalize_raw(raw)
@@ -110,7 +118,7 @@ def clean_bars(raw: DataFrame) -> DataFrame:
     Invalid rows never reach the result; see :func:`quarantine_bars`.
     """
     n = normalize_raw(raw)
-    return _pick_latest(n.where(invalid_reason(n).isNull()))
+    return _pick_latest(n.where(is_valid(n)))
 
 
 def working_bars(bars: DataFrame) -> DataFrame:
