@@ -57,47 +57,52 @@ def indicator_series(df: DataFrame, keys=("ticker",), fast: int = 12, slow: int
     ``bull``/``bear`` crossovers, ``_rise_ok`` (the slope gate over
     ``lookback`` steps) and ``_rn`` (0-based row number).  When the input
     carries resample marks, also the as-of 1-minute ``fine_ts`` and ``price``
-    at each label.  One chunked pass: one shuffle into chunks, one pandas
-    pass for the three EMAs, then windows on the same partitioning.
+    at each label.  One chunked pass: the row-based windows run first, then
+    one pandas pass per chunk on the same partitioning computes the three
+    EMAs, the crossovers and the slope gate.
     """
     keys = list(keys)
     halo = max(ema_halo(fast, slow, signal), sma_n - 1, lookback + 1, 1)
     s = _chunked(df, keys, halo)
-    schema = _schema_with(s, [("macd", T.DoubleType()), ("macd_signal", T.DoubleType())])
+    w = series_window(keys)
+    cols = [F.when(F.col(RN) >= sma_n - 1, F.avg("close").over(w.rowsBetween(1 - sma_n, 0))).alias("sma")]
+    marks = price_from_marks and "_first_ts" in df.columns
+    if marks:
+        at_label = F.col("_first_ts") == F.col("ts")
+        cols += [F.when(at_label, F.col("_first_ts")).otherwise(F.lag("_last_ts").over(w)).alias("fine_ts"),
+                 F.when(at_label, F.col("_first_close")).otherwise(F.lag("close").over(w)).alias("price")]
+    s = s.select("*", *cols)
+    schema = _schema_with(s, [("macd", T.DoubleType()), ("macd_signal", T.DoubleType()),
+                              ("bull", T.BooleanType()), ("bear", T.BooleanType()),
+                              ("_rise_ok", T.BooleanType())])
 
     def fn(pdf):
         pdf = pdf.sort_values(RN, kind="stable")
         vals = [None if v != v else float(v) for v in pdf["close"].tolist()]
-        m, g = macd_lists(vals, pdf[RN].tolist(), fast, slow, signal)
+        ranks = pdf[RN].tolist()
+        m, g = macd_lists(vals, ranks, fast, slow, signal)
+        bull, bear, ok = [], [], []
+        for i in range(len(m)):
+            both = i > 0 and None not in (m[i], g[i], m[i - 1], g[i - 1])
+            bull.append(bool(both and m[i] > g[i] and m[i - 1] <= g[i - 1]))
+            bear.append(bool(both and m[i] < g[i] and m[i - 1] >= g[i - 1]))
+            if lookback <= 0 or ranks[i] < lookback:
+                ok.append(True)
+            else:
+                seg = [None if (m[j] is None or g[j] is None) else m[j] - g[j] for j in range(i - lookback, i + 1)]
+                ok.append(None not in seg and all(seg[j] > seg[j - 1] for j in range(1, len(seg))))
         pdf["macd"] = nullable(m).values
         pdf["macd_signal"] = nullable(g).values
+        pdf["bull"] = bull
+        pdf["bear"] = bear
+        pdf["_rise_ok"] = ok
         return pdf
 
     s = s.groupBy(*keys, CHUNK).applyInPandas(fn, schema)
     s = s.withColumn("macd", nan_to_null("macd")).withColumn("macd_signal", nan_to_null("macd_signal"))
-    w = series_window(keys)
-    pm, ps = F.lag("macd").over(w), F.lag("macd_signal").over(w)
-    m, g = F.col("macd"), F.col("macd_signal")
-    bull = F.coalesce((m > g) & (pm <= ps), F.lit(False))
-    bear = F.coalesce((m < g) & (pm >= ps), F.lit(False))
-    diff = m - g
-    cols = [
-        F.when(F.col(RN) >= sma_n - 1, F.avg("close").over(w.rowsBetween(1 - sma_n, 0))).alias("sma"),
-        (m - g).alias("macd_hist"), diff.alias("macd_diff"),
-        bull.alias("bull"), bear.alias("bear"),
-        (diff > F.lag(diff).over(w)).alias("_rise"),
-    ]
-    if price_from_marks and "_first_ts" in df.columns:
-        at_label = F.col("_first_ts") == F.col("ts")
-        cols += [F.when(at_label, F.col("_first_ts")).otherwise(F.lag("_last_ts").over(w)).alias("fine_ts"),
-                 F.when(at_label, F.col("_first_close")).otherwise(F.lag("close").over(w)).alias("price")]
-    s = s.select("*", *cols)
-    if lookback > 0:
-        ok = F.bool_and(F.coalesce(F.col("_rise"), F.lit(False))).over(w.rowsBetween(1 - lookback, 0))
-        s = s.withColumn("_rise_ok", F.when(F.col(RN) < lookback, F.lit(True)).otherwise(ok))
-    else:
-        s = s.withColumn("_rise_ok", F.lit(True))
-    return drop_halo(s).drop("_rise")
+    s = s.withColumn("macd_hist", F.col("macd") - F.col("macd_signal")).withColumn(
+        "macd_diff", F.col("macd") - F.col("macd_signal"))
+    return drop_halo(s)
 
 
 def driving_frame(bars: DataFrame, interval="5 minutes", keys=("ticker",), fast: int = 12,
@@ -141,18 +146,22 @@ def session_vwap(bars: DataFrame, n: int = 390, warmup: str = "expanding", tz: s
     """
     d = bars.withColumn("session", local_date("ts", tz))
     ws = Window.partitionBy(*keys, "session").orderBy("ts")
-    frame = ws.rowsBetween(1 - n, 0)
+    # Sums over the last n rows as running sums minus the running sums n rows
+    # back: linear in the session length, and identical to the direct sum
+    # while the window still starts at the session's first bar.
+    upto = ws.rowsBetween(Window.unboundedPreceding, 0)
     tp = (F.col("high") + F.col("low") + F.col("close")) / 3
-    num = F.sum(tp * F.col("volume")).over(frame)
-    den = F.sum("volume").over(frame)
-    v = F.try_divide(num, den)
+    d = d.withColumn("_cn", F.sum(tp * F.col("volume")).over(upto)).withColumn("_cd", F.sum("volume").over(upto))
+    num = F.col("_cn") - F.coalesce(F.lag("_cn", n).over(ws), F.lit(0.0))
+    den = F.col("_cd") - F.coalesce(F.lag("_cd", n).over(ws), F.lit(0.0))
+    v = F.when(den != 0, num / den)
     if warmup == "full":
         rows = F.count(F.lit(1)).over(Window.partitionBy(*keys, "session"))
         pos = F.row_number().over(ws)
         v = F.when(pos >= F.least(F.lit(n), rows), v)
     elif warmup != "expanding":
         raise ValueError("warmup is 'expanding' or 'full'")
-    return d.withColumn("vwap", v)
+    return d.withColumn("vwap", v).drop("_cn", "_cd")
 
 
 def session_return(bars: DataFrame, tz: str = NY, keys=("ticker",)) -> DataFrame:

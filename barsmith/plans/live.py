@@ -24,7 +24,11 @@ from barsmith.operators.ledger import normalize_positions
 
 
 def _closed_states(five: DataFrame, fast: int, slow: int, signal: int) -> DataFrame:
-    """EMA states after each closed bar of a (ticker, session) series."""
+    """EMA states after each closed bar, restarted every (ticker, session).
+
+    Sessions are independent, so one pandas call handles a ticker's
+    sessions of about a month (a bounded group) and resets at each session.
+    """
     schema = T.StructType(list(five.schema.fields) + [
         T.StructField("_rn5", T.LongType()), T.StructField("_ef", T.DoubleType()),
         T.StructField("_es", T.DoubleType()), T.StructField("_sg", T.DoubleType())])
@@ -32,10 +36,13 @@ def _closed_states(five: DataFrame, fast: int, slow: int, signal: int) -> DataFr
     start = max(fast, slow) - 1
 
     def fn(pdf):
-        pdf = pdf.sort_values("ts", kind="stable").reset_index(drop=True)
+        pdf = pdf.sort_values(["session", "ts"], kind="stable").reset_index(drop=True)
         ef = es = sg = None
-        efs, ess, sgs = [], [], []
-        for i, x in enumerate(pdf["close"].tolist()):
+        cur, i = None, 0
+        rns, efs, ess, sgs = [], [], [], []
+        for sess, x in zip(pdf["session"].tolist(), pdf["close"].tolist()):
+            if sess != cur:
+                cur, i, ef, es, sg = sess, 0, None, None, None
             if ef is None:
                 ef = es = x
             else:
@@ -44,16 +51,19 @@ def _closed_states(five: DataFrame, fast: int, slow: int, signal: int) -> DataFr
             if i >= start:
                 m = ef - es
                 sg = m if sg is None else sg + ag * (m - sg)
+            rns.append(i)
             efs.append(ef)
             ess.append(es)
             sgs.append(sg)
-        pdf["_rn5"] = range(len(pdf))
+            i += 1
+        pdf["_rn5"] = rns
         pdf["_ef"] = nullable(efs).values
         pdf["_es"] = nullable(ess).values
         pdf["_sg"] = nullable(sgs).values
         return pdf
 
-    return five.groupBy("ticker", "session").applyInPandas(fn, schema)
+    blk = F.floor(F.unix_date("session") / 32)
+    return five.groupBy("ticker", blk.alias("_sblk")).applyInPandas(fn, schema)
 
 
 def confirmed_signals(bars: DataFrame, interval="5 minutes", fast: int = 12, slow: int = 26,
