@@ -44,6 +44,14 @@ def _bars(spark, folder) -> DataFrame:
     return SB.clean_bars(_t(spark, folder, "minute_bars"))
 
 
+def _scanned(spark, folder) -> DataFrame:
+    """Clean working bars of all tickers (requested in lower case) in the
+    evaluation window; the window is also pushed to the raw scan."""
+    raw = SB.raw_in_range(_t(spark, folder, "minute_bars"), SCAN_START, SCAN_END)
+    b = SB.clean_bars(raw)
+    return SB.scan_bars(b, _request_tickers(b), SCAN_START, SCAN_END)
+
+
 def _staged_bars(spark, folder) -> DataFrame:
     """Clean bars written once to the shared folder, for jobs that read them
     several times."""
@@ -85,8 +93,7 @@ def _request_tickers(bars: DataFrame) -> DataFrame:
 def scan_bars_job(spark, folder):
     """Working bars of all tickers (requested in lower case) in
     [2024-01-02 14:30, 2025-01-01) UTC."""
-    b = _bars(spark, folder)
-    return SB.scan_bars(b, _request_tickers(b), SCAN_START, SCAN_END)
+    return _scanned(spark, folder)
 
 
 def resample_5m_job(spark, folder):
@@ -142,8 +149,7 @@ def feature_digest_job(spark, folder):
 def feature_export_job(spark, folder):
     """Scan all tickers over the evaluation window, sample the first 3 days,
     build daily features and one 5000-character digest per ticker."""
-    b = _bars(spark, folder)
-    scanned = SB.scan_bars(b, _request_tickers(b), SCAN_START, SCAN_END)
+    scanned = _scanned(spark, folder)
     daily = B.daily_features(B.first_sessions(scanned, 3))
     dig = E.feature_digest(daily, 5000)
     span = daily.groupBy("ticker").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
@@ -381,8 +387,7 @@ def trade_ledger_job(spark, folder):
 
 def backtest_run_job(spark, folder):
     """Whole evaluation over the scanned window: per-ticker P&L and a total row."""
-    b = _staged_bars(spark, folder)
-    scanned = SB.scan_bars(b, _request_tickers(b), SCAN_START, SCAN_END)
+    scanned = materialize(_scanned(spark, folder), "bars")
     cfg = _config(spark, folder)
     led = BT.trade_ledger(scanned, _t(spark, folder, "ticker_sizes"), _annotations(spark, folder), cfg)
     return BT.ticker_pnl(led, cfg)
@@ -419,8 +424,7 @@ def trigger_proximity_job(spark, folder):
     """Debug-chart data over the evaluation window: distances to triggers,
     equity and trade markers per 1-minute bar."""
     from barsmith.plans.debug import trigger_proximity
-    b = _staged_bars(spark, folder)
-    scanned = SB.scan_bars(b, _request_tickers(b), SCAN_START, SCAN_END)
+    scanned = materialize(_scanned(spark, folder), "bars")
     return trigger_proximity(scanned, _t(spark, folder, "ticker_sizes"), _annotations(spark, folder),
                              _config(spark, folder))
 

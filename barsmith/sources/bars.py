@@ -179,6 +179,25 @@ def bar_quality_report(raw: DataFrame) -> DataFrame:
 # Scans
 
 
+def raw_in_range(raw: DataFrame, start, end) -> DataFrame:
+    """Raw rows whose bar time falls in ``[start, end)`` (UTC), written on
+    ``window_start`` itself so the predicate reaches the Parquet scan.
+
+    ``ts = floor(window_start / 1000)`` microseconds, so ``ts >= s`` exactly
+    when ``window_start >= 1000 * s`` (and likewise for ``end``); all
+    deliveries of a kept (ticker, ts) stay, so cleaning is unchanged.
+    """
+    import datetime as dt
+
+    def ns(x):
+        t = x if isinstance(x, dt.datetime) else dt.datetime.fromisoformat(str(x))
+        if t.tzinfo is None:
+            t = t.replace(tzinfo=dt.timezone.utc)
+        return int(round(t.timestamp() * 1_000_000)) * 1000
+
+    return raw.where((F.col("window_start") >= F.lit(ns(start))) & (F.col("window_start") < F.lit(ns(end))))
+
+
 def scan_bars(bars: DataFrame, tickers, start, end) -> DataFrame:
     """Working bars of the requested tickers with ``start <= ts < end``.
 
