@@ -104,32 +104,38 @@ def positions(fills: DataFrame, keys=("account_id",)) -> DataFrame:
     """Holdings per key and ticker with moving average cost.
 
     A buy sets ``avg = (avg*held + q*p)/(held + q)``; a sell lowers ``held``
-    and keeps ``avg``; reaching ``held <= 0`` resets both.  ``held`` follows
-    from running sums (``held = S - min(0, running min S)``); only the open
-    episode after the last reset is folded in order to get ``avg``.
+    and keeps ``avg``; reaching ``held <= 0`` resets both.
+
+    Computed without folding fills one by one: ``held = S - min(0, running
+    min S)`` from running sums of signed quantities, and a sell scales every
+    lot of the open episode by ``held_after / held_before``, so the final
+    average is ``sum(q p w) / sum(q w)`` over the episode's buys with
+    ``w = exp(L_end - L_buy)``, ``L`` the running sum of the log ratios
+    (``w <= 1``).  Only running sums and a hash aggregate are needed.
     """
     keys = list(keys)
     pk = [*keys, "ticker"]
     f = fills.withColumn("_d", signed_qty().cast("long"))
     s = running(f, pk, {"_S": ("sum", "_d")}, tiebreak=["seq"])
     s = running(s, pk, {"_M": ("min", "_S")}, tiebreak=["seq"])
-    s = s.withColumn("_held", F.col("_S") - F.least(F.lit(0), F.col("_M"))).withColumn("_o", F.struct("ts", "seq"))
+    held = F.col("_S") - F.least(F.lit(0), F.col("_M"))
+    s = s.withColumn("_held", held).withColumn("_o", F.struct("ts", "seq"))
+    before = F.col("_held") - F.col("_d")
+    # log of the scale factor applied by a sell inside an open episode
+    ratio = F.when((F.col("_d") < 0) & (F.col("_held") > 0) & (before > 0),
+                   F.log(F.col("_held") / before)).otherwise(F.lit(0.0))
+    s = running(s.withColumn("_lr", ratio), pk, {"_L": ("sum", "_lr")}, tiebreak=["seq"])
     last = s.groupBy(*pk).agg(
         F.max(F.when(F.col("_held") <= 0, F.col("_o"))).alias("_reset"),
-        F.max_by("_held", "_o").alias("_final"),
-        F.max_by("price", "_o").alias("last_price"))
-    open_ = last.where(F.col("_final") > 0)
-    ep = s.join(open_, pk).where(F.col("_reset").isNull() | (F.col("_o") > F.col("_reset")))
-    g = ep.groupBy(*pk, "_final", "last_price").agg(
-        F.array_sort(F.collect_list(F.struct("_o", "_d", "price"))).alias("_f"))
-    fold = F.aggregate(
-        "_f", F.struct(F.lit(0.0).alias("avg"), F.lit(0).cast("long").alias("held")),
-        lambda acc, x: F.when(x["_d"] > 0, F.struct(
-            ((acc["avg"] * acc["held"] + x["_d"] * x["price"]) / (acc["held"] + x["_d"])).alias("avg"),
-            (acc["held"] + x["_d"]).alias("held"))).otherwise(
-            F.struct(acc["avg"].alias("avg"), (acc["held"] + x["_d"]).alias("held"))),
-        lambda acc: acc["avg"])
-    return g.select(*pk, F.col("_final").cast("long").alias("qty"), fold.alias("avg_cost"), "last_price")
+        F.max_by(F.struct("_held", "_L", "price"), "_o").alias("_end"))
+    open_ = last.where(F.col("_end._held") > 0)
+    ep = s.join(open_, pk).where((F.col("_d") > 0) & (F.col("_reset").isNull() | (F.col("_o") > F.col("_reset"))))
+    w = F.exp(F.col("_end._L") - F.col("_L"))
+    g = ep.groupBy(*pk).agg(
+        F.sum(F.col("_d") * F.col("price") * w).alias("_num"), F.sum(F.col("_d") * w).alias("_den"),
+        F.first("_end").alias("_end"))
+    return g.select(*pk, F.col("_end._held").cast("long").alias("qty"), (F.col("_num") / F.col("_den")).alias("avg_cost"),
+                    F.col("_end.price").alias("last_price"))
 
 
 def audit_fills(fills: DataFrame, starting_cash: float = STARTING_CASH) -> DataFrame:

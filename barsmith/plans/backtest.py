@@ -59,15 +59,15 @@ class EvalConfig:
         return self.tp > 0 or self.sl > 0 or self.horizon > 0
 
 
-def frames(bars: DataFrame, cfg: EvalConfig, keys=("ticker",), stage: bool = True):
+def frames(bars: DataFrame, cfg: EvalConfig, keys=("ticker",), stage: bool = False):
     """(fine, drive): the 1-minute frame and the driving frame.
 
-    With ``stage`` both are written once to the shared folder, since the
-    evaluation reads each of them several times."""
+    With ``stage`` the driving frame is written once to the shared folder,
+    for plans that read it more than once."""
     fine = fine_frame(bars, cfg.vwap_n, cfg.vwap_warmup, keys=keys)
     drive = driving_frame(bars, cfg.interval, keys, cfg.fast, cfg.slow, cfg.signal, cfg.sma_n, cfg.lookback)
     if stage:
-        fine, drive = materialize(fine, "fine"), materialize(drive, "drive")
+        drive = materialize(drive, "drive")
     return fine, drive
 
 
@@ -129,7 +129,7 @@ def trade_ledger(bars: DataFrame, sizes: DataFrame | None = None, annotations: D
     when any barrier is set, else bear-cross exits) and FLAT close-outs,
     with fees and cash flow, ordered by time."""
     keys = list(keys)
-    fine, drive = frames(bars, cfg, keys)
+    fine, drive = frames(bars, cfg, keys, stage=not cfg.barriers)
     cands = entry_candidates(drive, fine, annotations, cfg, keys)
     entries = materialize(sized_entries(entry_signals(cands), sizes, cfg, keys), "entries")
     buys = entries.select(*keys, "ts", F.lit("BUY").alias("side"), "price", F.col("qty").cast("long"))
@@ -177,7 +177,7 @@ def signal_funnel(bars: DataFrame, sizes: DataFrame | None, annotations: DataFra
     bull_cross, bear_cross, filter_pass (passed gates, screen and sentiment,
     before cooldown and sizing), llm_skip (blocked by the annotation),
     qty_skip (dropped by size or budget), cooldown_skip."""
-    fine, drive = frames(bars, cfg)
+    fine, drive = frames(bars, cfg, stage=True)
     crosses = drive.groupBy("ticker").agg(F.count_if("bull").alias("bull_cross"),
                                           F.count_if("bear").alias("bear_cross"))
     cands = materialize(entry_candidates(drive, fine, annotations, cfg), "candidates")

@@ -159,7 +159,7 @@ def test_positions_moving_average(spark):
     f = spark.createDataFrame([(1, 1, m(0), "A", "BUY", 2, 10.0), (1, 2, m(1), "A", "SELL", 1, 15.0),
                                (1, 3, m(2), "A", "BUY", 1, 20.0)], FILLS)
     p = L.positions(f).first()
-    assert (p["qty"], p["avg_cost"], p["last_price"]) == (2, 15.0, 20.0)
+    assert (p["qty"], p["last_price"]) == (2, 20.0) and p["avg_cost"] == pytest.approx(15.0, rel=1e-12)
     flat_out = spark.createDataFrame([(1, 1, m(0), "A", "BUY", 2, 10.0), (1, 2, m(1), "A", "SELL", 3, 15.0)], FILLS)
     assert L.positions(flat_out).count() == 0
 
