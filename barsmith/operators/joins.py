@@ -86,7 +86,7 @@ def triple_barrier(entries: DataFrame, bars: DataFrame, tp: float = 0.01, sl: fl
     entry meets at most two horizons of bars.
     """
     if minutes <= 0:
-        raise ValueError("a positive time horizon is required")
+        return _barrier_unbounded(entries, bars, tp, sl, list(keys), entry_ts, entry_price)
     keys = list(keys)
     us = minutes * 60_000_000
     e = entries.select(*keys, F.col(entry_ts).alias("_ets"), F.col(entry_price).alias("_p"))
@@ -131,3 +131,41 @@ def pause_state(bars: DataFrame, flags: DataFrame) -> DataFrame:
     f = flags.select("updated_at", "paused")
     j = interval_asof_small(bars.select("ticker", "ts"), f, ["paused"], "ts", "updated_at", ["paused"])
     return j.select("ticker", "ts", F.coalesce("paused", F.lit(False)).alias("paused"))
+
+
+def _barrier_unbounded(entries: DataFrame, bars: DataFrame, tp: float, sl: float, keys: list[str],
+                       entry_ts: str, entry_price: str) -> DataFrame:
+    """Triple barrier without a time limit: every later bar is a candidate.
+
+    Per key, a small table of daily max and min closes (one array per key)
+    names the first later day that can touch a barrier; only the entry's own
+    day and that day are then read bar by bar.  With no hit the exit is the
+    key's last bar (TIME).
+    """
+    from barsmith.functions.time import utc_date
+
+    e = entries.select(*keys, F.col(entry_ts).alias("_ets"), F.col(entry_price).alias("_p"))
+    up = F.col("_p") * (1 + tp) if tp > 0 else F.lit(None).cast("double")
+    dn = F.col("_p") * (1 - sl) if sl > 0 else F.lit(None).cast("double")
+    e = e.withColumn("_up", up).withColumn("_dn", dn).withColumn("_eday", utc_date("_ets"))
+    b = bars.select(*keys, F.col("ts").alias("_bts"), F.col("close").alias("_c")).withColumn("_day", utc_date("_bts"))
+    days = (b.groupBy(*keys, "_day").agg(F.max("_c").alias("hi"), F.min("_c").alias("lo"))
+            .groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(F.col("_day").alias("d"), "hi", "lo"))).alias("_days")))
+    last = b.groupBy(*keys).agg(F.max_by(F.struct("_bts", "_c"), "_bts").alias("_last"))
+    j = e.join(days, keys, "left").join(last, keys, "left")
+    hit_day = F.get(F.filter("_days", lambda x: (x["d"] > F.col("_eday")) & (
+        F.coalesce(x["hi"] >= F.col("_up"), F.lit(False)) | F.coalesce(x["lo"] <= F.col("_dn"), F.lit(False)))), 0)["d"]
+    j = j.withColumn("_hday", hit_day).drop("_days")
+    look = j.select(*keys, "_ets", "_p", "_up", "_dn", F.explode(F.array_compact(F.array("_eday", "_hday"))).alias("_day"))
+    c = look.join(b, [*keys, "_day"]).where(F.col("_bts") > F.col("_ets"))
+    hit = (F.when(F.coalesce(F.col("_c") >= F.col("_up"), F.lit(False)), F.lit("TP"))
+           .when(F.coalesce(F.col("_c") <= F.col("_dn"), F.lit(False)), F.lit("SL")))
+    first = (c.withColumn("_hit", hit).where(F.col("_hit").isNotNull())
+             .groupBy(*keys, "_ets", "_p").agg(F.min_by(F.struct("_bts", "_c", "_hit"), "_bts").alias("_h")))
+    out = j.join(first, [*keys, "_ets", "_p"], "left")
+    later = F.col("_last._bts") > F.col("_ets")
+    return out.select(
+        *keys, F.col("_ets").alias(entry_ts), F.col("_p").alias(entry_price),
+        F.when(F.col("_h").isNotNull(), F.col("_h._bts")).when(later, F.col("_last._bts")).alias("exit_ts"),
+        F.when(F.col("_h").isNotNull(), F.col("_h._c")).when(later, F.col("_last._c")).alias("exit_price"),
+        F.when(F.col("_h").isNotNull(), F.col("_h._hit")).when(later, F.lit("TIME")).alias("reason"))

@@ -134,8 +134,6 @@ def trade_ledger(bars: DataFrame, sizes: DataFrame | None = None, annotations: D
     entries = materialize(sized_entries(entry_signals(cands), sizes, cfg, keys), "entries")
     buys = entries.select(*keys, "ts", F.lit("BUY").alias("side"), "price", F.col("qty").cast("long"))
     if cfg.barriers:
-        if cfg.horizon <= 0:
-            raise NotImplementedError("barrier exits need a positive time horizon")
         ex = triple_barrier(entries.select(*keys, F.col("ts").alias("entry_ts"), F.col("price").alias("entry_price")),
                             bars, cfg.tp, cfg.sl, cfg.horizon, keys)
         q = entries.select(*keys, F.col("ts").alias("entry_ts"), "qty")

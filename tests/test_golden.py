@@ -295,3 +295,39 @@ def test_clean_bars_keeps_latest_delivery(spark):
     assert len(c) == 1 and c[0]["ticker"] == "AAA" and c[0]["close"] == 2.0
     q = {r["reason"] for r in SB.quarantine_bars(raw).collect()}
     assert q == {"null_close", "high_below_low"}
+
+
+@pytest.mark.parametrize("closes,reason,price", [
+    ([100.2, 100.3, 101.5], "TP", 101.5), ([100.1, 99.4, 105.0], "SL", 99.4), ([100.1, 100.2, 100.3], "TIME", 100.3),
+    ([], None, None)])
+def test_triple_barrier_without_horizon(spark, closes, reason, price):
+    # Later bars spread over several days; the hit may lie days after the entry.
+    rows = [("A", m(0) + dt.timedelta(days=i, minutes=1), c, c, c, c, 1.0) for i, c in enumerate(closes)]
+    bars = spark.createDataFrame(rows, BAR) if rows else spark.createDataFrame([], BAR)
+    e = spark.createDataFrame([("A", m(0), 100.0)], "ticker string, entry_ts timestamp, entry_price double")
+    r = J.triple_barrier(e, bars, 0.01, 0.005, 0).first()
+    assert (r["reason"], r["exit_price"]) == (reason, price)
+
+
+def test_unbounded_barrier_matches_brute_force(spark):
+    import math
+    closes = [100 + 3 * math.sin(i / 7.0) for i in range(400)]
+    rows = [("A", m(0) + dt.timedelta(minutes=97 * i), c, c, c, c, 1.0) for i, c in enumerate(closes)]
+    bars = spark.createDataFrame(rows, BAR)
+    ents = [("A", rows[i][1], rows[i][5]) for i in range(0, 400, 13)]
+    e = spark.createDataFrame(ents, "ticker string, entry_ts timestamp, entry_price double")
+    got = {r["entry_ts"]: (r["exit_ts"], r["reason"]) for r in J.triple_barrier(e, bars, 0.02, 0.01, 0).collect()}
+    for _, t0, p in ents:
+        later = [(r[1], r[5]) for r in rows if r[1] > t0]
+        want = (None, None)
+        for t, c in later:
+            if c >= p * 1.02:
+                want = (t, "TP")
+                break
+            if c <= p * 0.99:
+                want = (t, "SL")
+                break
+        else:
+            if later:
+                want = (later[-1][0], "TIME")
+        assert got[t0] == want
