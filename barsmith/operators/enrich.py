@@ -137,6 +137,10 @@ def annotate(requests: DataFrame, replies: DataFrame, call=None) -> tuple[DataFr
                     bodies = [None] * len(pdf)
                 yield pdf.assign(body=bodies)
         live = miss_keys.mapInPandas(run, "key string, model string, prompt string, body string")
+        # Written once: the replies feed both outputs, and a recomputation
+        # would call the model again.
+        from barsmith.session import materialize
+        live = materialize(live, "replies")
         parsed = live.withColumn("_a", _parse_udf(F.col("body")))
         answered = parsed.select("key", "body", "_a.*")
     else:

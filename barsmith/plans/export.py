@@ -37,4 +37,7 @@ def rule_prompts(export: DataFrame, model: str, call=None) -> DataFrame:
 
     distinct = req.select("key", "model", "prompt").dropDuplicates(["key"])
     docs = distinct.mapInPandas(run, "key string, model string, prompt string, text string, status string")
+    # Written once, so a later action does not call the model again.
+    from barsmith.session import materialize
+    docs = materialize(docs, "rule-docs")
     return req.join(docs.select("key", "text", "status"), "key", "left")

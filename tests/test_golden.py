@@ -331,3 +331,25 @@ def test_unbounded_barrier_matches_brute_force(spark):
             if later:
                 want = (later[-1][0], "TIME")
         assert got[t0] == want
+
+
+def test_annotate_calls_model_once_per_key(spark):
+    # Prompts and replies made up for the test; the fake model answers with
+    # sentiment 0.5 and records how often it is asked.
+    import pandas as pd
+
+    calls = spark.sparkContext.accumulator(0)
+    body = reply('{"sentiment": 0.5, "risk_scale": 2, "do_not_trade": false, "note": "ok"}')
+
+    def model(pdf):
+        calls.add(len(pdf))
+        return pd.DataFrame({"key": pdf["key"], "body": [body] * len(pdf)})
+
+    req = spark.createDataFrame([("m", "p1"), ("m", "p1"), ("m", "p2")], "model string, prompt string")
+    cache = spark.createDataFrame([], "reply_key string, model string, ticker string, requested_at timestamp, "
+                                      "prompt string, body string")
+    ann, new_rows = E.annotate(req, cache, model)
+    got = {r["prompt"]: (r["source"], r["sentiment"]) for r in ann.collect()}
+    assert got == {"p1": ("live", 0.5), "p2": ("live", 0.5)}
+    assert new_rows.count() == 2 and ann.count() == 2
+    assert calls.value == 2
