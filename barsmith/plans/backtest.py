@@ -119,7 +119,9 @@ def sized_entries(entries: DataFrame, sizes: DataFrame | None, cfg: EvalConfig,
     accepted entries start a cooldown)."""
     s = size_signals(entries, sizes, cfg.default_qty, "risk_scale", cfg.qty_override)
     c = cap_to_budget(s, cfg.starting_cash, cfg.per_share, cfg.bps, cfg.min_qty)
-    acc = c.where(F.col("accepted")).withColumn("qty", F.col("capped_qty"))
+    # The cooldown scan reads its input several times: stage the (small)
+    # accepted entries so the upstream plan runs once.
+    acc = materialize(c.where(F.col("accepted")).withColumn("qty", F.col("capped_qty")), "accepted")
     return throttle_signals(acc, cfg.cooldown, keys)
 
 
@@ -129,8 +131,8 @@ def trade_ledger(bars: DataFrame, sizes: DataFrame | None = None, annotations: D
     when any barrier is set, else bear-cross exits) and FLAT close-outs,
     with fees and cash flow, ordered by time."""
     keys = list(keys)
-    fine, drive = frames(bars, cfg, keys, stage=not cfg.barriers)
-    cands = entry_candidates(drive, fine, annotations, cfg, keys)
+    fine, drive = frames(bars, cfg, keys, stage=bool(cfg.conditions) or not cfg.barriers)
+    cands = materialize(entry_candidates(drive, fine, annotations, cfg, keys), "candidates")
     entries = materialize(sized_entries(entry_signals(cands), sizes, cfg, keys), "entries")
     buys = entries.select(*keys, "ts", F.lit("BUY").alias("side"), "price", F.col("qty").cast("long"))
     if cfg.barriers:
@@ -185,7 +187,7 @@ def signal_funnel(bars: DataFrame, sizes: DataFrame | None, annotations: DataFra
     ent = entry_signals(cands)
     s = size_signals(ent, sizes, cfg.default_qty, "risk_scale", cfg.qty_override)
     capped = cap_to_budget(s, cfg.starting_cash, cfg.per_share, cfg.bps, cfg.min_qty)
-    acc = capped.where(F.col("accepted"))
+    acc = materialize(capped.where(F.col("accepted")), "accepted")
     kept = throttle_signals(acc.withColumn("qty", F.col("capped_qty")), cfg.cooldown)
     n_ent = ent.groupBy("ticker").agg(F.count(F.lit(1)).alias("_ne"))
     n_acc = acc.groupBy("ticker").agg(F.count(F.lit(1)).alias("_na"))

@@ -323,8 +323,9 @@ def _annotations(spark, folder):
 def _entries(spark, folder, cfg=None):
     cfg = cfg or _config(spark, folder)
     b = _staged_bars(spark, folder)
-    fine, drive = BT.frames(b, cfg)
-    return BT.entry_signals(BT.entry_candidates(drive, fine, _annotations(spark, folder), cfg))
+    fine, drive = BT.frames(b, cfg, stage=bool(cfg.conditions))
+    return materialize(BT.entry_signals(BT.entry_candidates(drive, fine, _annotations(spark, folder), cfg)),
+                       "entries")
 
 
 def entry_signals_job(spark, folder):
@@ -367,8 +368,8 @@ def signal_exits_job(spark, folder):
     """Bear-cross exits of the throttled entries (1 share each)."""
     b = _staged_bars(spark, folder)
     cfg = _config(spark, folder)
-    fine, drive = BT.frames(b, cfg)
-    e = BT.entry_signals(BT.entry_candidates(drive, fine, _annotations(spark, folder), cfg))
+    fine, drive = BT.frames(b, cfg, stage=True)
+    e = materialize(BT.entry_signals(BT.entry_candidates(drive, fine, _annotations(spark, folder), cfg)), "entries")
     t = S.throttle_signals(e.select("ticker", "ts", "price"), 5)
     return L.signal_exits(t, drive)
 
