@@ -94,8 +94,11 @@ def triple_barrier(entries: DataFrame, bars: DataFrame, tp: float = 0.01, sl: fl
         F.floor(F.unix_micros("_ets") / us), F.floor(F.unix_micros("_ets") / us) + 1)))
     b = bars.select(*keys, F.col("ts").alias("_bts"), F.col("close").alias("_c"),
                     F.floor(F.unix_micros("ts") / us).alias("_b"))
-    j = e.join(b, [*keys, "_b"]).where(
-        (F.col("_bts") > F.col("_ets")) & (F.col("_bts") <= F.col("_ets") + F.expr(f"INTERVAL {minutes} MINUTES")))
+    # Left join, so an entry without later bars keeps one row of NULLs and
+    # the entries are read once.
+    cond = [*[e[k] == b[k] for k in keys], e["_b"] == b["_b"], b["_bts"] > e["_ets"],
+            b["_bts"] <= e["_ets"] + F.expr(f"INTERVAL {minutes} MINUTES")]
+    j = e.join(b, cond, "left").select(*[e[k] for k in keys], "_ets", "_p", "_bts", "_c")
     up = F.col("_c") >= F.col("_p") * (1 + tp) if tp > 0 else F.lit(False)
     dn = F.col("_c") <= F.col("_p") * (1 - sl) if sl > 0 else F.lit(False)
     hit = F.when(up, F.lit("TP")).when(dn, F.lit("SL"))
@@ -103,15 +106,12 @@ def triple_barrier(entries: DataFrame, bars: DataFrame, tp: float = 0.01, sl: fl
     agg = j.groupBy(*keys, "_ets", "_p").agg(
         F.min_by(F.struct("_bts", "_c", "_hit"), F.when(F.col("_hit").isNotNull(), F.col("_bts"))).alias("_h"),
         F.max_by(F.struct("_bts", "_c"), "_bts").alias("_t"))
-    res = agg.select(
-        *keys, "_ets", "_p",
-        F.when(F.col("_h").isNotNull(), F.col("_h._bts")).otherwise(F.col("_t._bts")).alias("exit_ts"),
-        F.when(F.col("_h").isNotNull(), F.col("_h._c")).otherwise(F.col("_t._c")).alias("exit_price"),
-        F.when(F.col("_h").isNotNull(), F.col("_h._hit")).otherwise(F.lit("TIME")).alias("reason"))
-    base = entries.select(*keys, F.col(entry_ts).alias("_ets"), F.col(entry_price).alias("_p"))
-    out = base.join(res, [*keys, "_ets", "_p"], "left")
-    return out.select(*keys, F.col("_ets").alias(entry_ts), F.col("_p").alias(entry_price),
-                      "exit_ts", "exit_price", "reason")
+    h, t = F.col("_h"), F.col("_t")
+    return agg.select(
+        *keys, F.col("_ets").alias(entry_ts), F.col("_p").alias(entry_price),
+        F.when(h.isNotNull(), h["_bts"]).otherwise(t["_bts"]).alias("exit_ts"),
+        F.when(h.isNotNull(), h["_c"]).otherwise(t["_c"]).alias("exit_price"),
+        F.when(h.isNotNull(), h["_hit"]).when(t["_bts"].isNotNull(), F.lit("TIME")).alias("reason"))
 
 
 def align_timeframes(fine: DataFrame, drive: DataFrame, cols=("macd", "macd_signal", "macd_hist", "sma"),
