@@ -249,14 +249,47 @@ def to_stored(raw: DataFrame) -> DataFrame:
         utc_date(ts).alias("date"))
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def table_generations(spark: SparkSession, path: str) -> list[int]:
+    """Generation numbers present in a bar table folder."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("generation="):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current content of a bar table: its newest generation."""
+    gens = table_generations(spark, path)
+    if not gens:
+        return spark.createDataFrame([], STORED_SCHEMA)
+    return spark.read.schema(STORED_SCHEMA).parquet(f"{path.rstrip('/')}/generation={gens[-1]}").select(*STORED_COLUMNS)
+
+
 def write_bars(stored: DataFrame, path: str, replace: bool = False) -> None:
     """Append to (or replace) the bar table, partitioned by UTC date.
 
-    Rows are clustered by date and sorted by ticker and time inside each file,
-    so Parquet statistics prune ticker and time filters.
+    The table folder holds generations; reads see the newest.  Append adds
+    files to the newest generation; replace starts an empty new generation
+    and writes into it, so replacing never deletes earlier files.  Rows are
+    clustered by date and sorted by ticker and time inside each file, so
+    Parquet statistics prune ticker and time filters.
     """
+    spark = stored.sparkSession
+    gens = table_generations(spark, path)
+    gen = (gens[-1] + 1 if gens else 0) if replace else (gens[-1] if gens else 0)
     (stored.repartition("date").sortWithinPartitions("date", "ticker", "window_start")
-     .write.mode("overwrite" if replace else "append").partitionBy("date").parquet(path))
+     .write.mode("append").partitionBy("date").parquet(f"{path.rstrip('/')}/generation={gen}"))
 
 
 def _existing(spark: SparkSession, patterns: list[str]) -> list[str]:
@@ -295,7 +328,7 @@ def import_bar_files(spark: SparkSession, root: str, table_path: str, mode: str
     pats = _existing(spark, patterns if patterns is not None else [root])
     raw = read_bar_files(spark, pats) if pats else spark.createDataFrame([], RAW_CSV_SCHEMA)
     write_bars(to_stored(raw), table_path, replace=(mode == "replace"))
-    return spark.read.schema(STORED_SCHEMA).parquet(table_path).select(*STORED_COLUMNS)
+    return read_bar_table(spark, table_path)
 
 
 def month_folders(as_of: _dt.date, months: int) -> list[str]:
@@ -343,8 +376,9 @@ def upsert_bars(existing: DataFrame, batch_raw: DataFrame) -> DataFrame:
     return kept.select(*CLEAN_COLUMNS).unionByName(fresh.select(*CLEAN_COLUMNS))
 
 
-def export_table(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwrite") -> None:
-    """Write any result as CSV with a header or as JSON lines."""
+def export_table(df: DataFrame, path: str, fmt: str = "csv", mode: str = "errorifexists") -> None:
+    """Write any result as CSV with a header or as JSON lines (refuses an
+    existing path unless another ``mode`` is given)."""
     w = df.write.mode(mode)
     if fmt == "csv":
         w.option("header", True).csv(path)

@@ -50,13 +50,14 @@ def start_live_decision(spark: SparkSession, signals: DataFrame, cash: DataFrame
     allowed by the pause switch and the calendar become alerts.  Both tables
     are appended under ``path`` (``intents``, ``alerts``), tagged by batch."""
     from barsmith.plans.live import order_intents
+    from barsmith.streaming.orders import write_batch_once
 
     def write(df, batch_id):
-        # One folder per batch and table, overwritten on replay.
+        # One folder per batch and table; a replayed batch already committed
+        # is skipped.
         df = df.persist()
-        order_intents(df, cash, snapshots, account_id, qty).write.mode("overwrite").parquet(
-            f"{path}/intents/batch_id={batch_id}")
-        alert_filter(df, flags, holidays).write.mode("overwrite").parquet(f"{path}/alerts/batch_id={batch_id}")
+        write_batch_once(order_intents(df, cash, snapshots, account_id, qty), f"{path}/intents/batch_id={batch_id}")
+        write_batch_once(alert_filter(df, flags, holidays), f"{path}/alerts/batch_id={batch_id}")
         df.unpersist()
 
     w = signals.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

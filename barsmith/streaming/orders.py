@@ -82,13 +82,23 @@ def stream_positions(history: DataFrame, lateness: str = "1 hour") -> DataFrame:
         _update_positions, POSITION_SCHEMA, _STATE, "update", GroupStateTimeout.NoTimeout)
 
 
+def write_batch_once(df: DataFrame, folder: str) -> None:
+    """Write a micro-batch's rows to ``folder`` unless a committed copy exists."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/_SUCCESS")
+    if done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        return
+    df.write.mode("append").parquet(folder)
+
+
 def start_changelog(updates: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each batch's updated rows, tagged with the batch id, to a
     Parquet changelog; the latest row per key is the current state."""
     def write(df, batch_id):
-        # One folder per batch, overwritten on replay, so a retried batch
-        # is not appended twice.
-        df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        # One folder per batch; a replayed batch whose folder was committed
+        # is skipped, so it is not written twice.
+        write_batch_once(df, f"{path}/batch_id={batch_id}")
 
     w = updates.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("update")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")
