@@ -126,12 +126,18 @@ def sized_entries(entries: DataFrame, sizes: DataFrame | None, cfg: EvalConfig,
 
 
 def trade_ledger(bars: DataFrame, sizes: DataFrame | None = None, annotations: DataFrame | None = None,
-                 cfg: EvalConfig = EvalConfig(), keys=("ticker",)) -> DataFrame:
+                 cfg: EvalConfig = EvalConfig(), keys=("ticker",), prepared=None) -> DataFrame:
     """All trades of one evaluation: BUY entries, SELL exits (barrier exits
     when any barrier is set, else bear-cross exits) and FLAT close-outs,
-    with fees and cash flow, ordered by time."""
+    with fees and cash flow, ordered by time.
+
+    ``prepared`` may pass in ``(fine, drive)`` frames built earlier with the
+    same indicator settings (a parameter sweep shares them)."""
     keys = list(keys)
-    fine, drive = frames(bars, cfg, keys, stage=bool(cfg.conditions) or not cfg.barriers)
+    if prepared is not None:
+        fine, drive = prepared
+    else:
+        fine, drive = frames(bars, cfg, keys, stage=bool(cfg.conditions) or not cfg.barriers)
     cands = materialize(entry_candidates(drive, fine, annotations, cfg, keys), "candidates")
     entries = materialize(sized_entries(entry_signals(cands), sizes, cfg, keys), "entries")
     buys = entries.select(*keys, "ts", F.lit("BUY").alias("side"), "price", F.col("qty").cast("long"))
@@ -216,11 +222,17 @@ def walk_forward(bars: DataFrame, test_days: int, embargo_days: int = 0, sizes=N
 def parameter_sweep(bars: DataFrame, grid: list[dict], sizes=None, annotations=None,
                     cfg: EvalConfig = EvalConfig()) -> DataFrame:
     """Total P&L and counts per setting of a grid of barrier, cooldown and
-    gate parameters, each evaluated over all tickers."""
+    gate parameters, each evaluated over all tickers.  Settings that share
+    indicator parameters share one staged pair of frames."""
     out = None
+    shared = {}
     for i, g in enumerate(grid):
         c = replace(cfg, **g)
-        led = trade_ledger(bars, sizes, annotations, c)
+        # Frames depend only on the indicator settings: build each variant once.
+        fk = (c.interval, c.fast, c.slow, c.signal, c.sma_n, c.vwap_n, c.vwap_warmup, c.lookback)
+        if fk not in shared:
+            shared[fk] = frames(bars, c, stage=True)
+        led = trade_ledger(bars, sizes, annotations, c, prepared=shared[fk])
         s = led.agg(F.sum("cash_flow").alias("net_pnl"), F.count(F.lit(1)).alias("trades"),
                     F.count_if(F.col("side") == "BUY").alias("entries"), F.sum("fee").alias("fees"),
                     F.count_distinct("ticker").alias("tickers"))
