@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -194,7 +192,3 @@ def feature_quantiles(daily: DataFrame, accuracy: int = 10000) -> DataFrame:
     return g.select("ticker", F.col("days").cast("long"),
                     F.col("_r")[0].alias("ret_q50"), F.col("_r")[1].alias("ret_q90"),
                     F.col("_h")[0].alias("range_q50"), F.col("_h")[1].alias("range_q90"))
-
-
-def as_date(x) -> _dt.date:
-    return x if isinstance(x, _dt.date) else _dt.date.fromisoformat(str(x))

@@ -16,7 +16,7 @@ from barsmith.functions.numeric import nan_to_null
 from barsmith.functions.recurrences import ema_list, macd_lists, nullable
 from barsmith.functions.time import NY, local_date
 from barsmith.operators.bars import resample_with_marks
-from barsmith.operators.series import (CHUNK, HALO, RN, drop_halo, ema_halo,
+from barsmith.operators.series import (CHUNK, RN, drop_halo, ema_halo,
                                        series_window, with_chunks, with_row_index)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators.indicators import driving_frame, fine_frame, momentum_gates
 from barsmith.operators.joins import triple_barrier
-from barsmith.operators.ledger import (STARTING_CASH, close_open_positions, pnl_summary,
+from barsmith.operators.ledger import (STARTING_CASH, close_open_positions,
                                        signal_exits, trade_costs, walk_forward_folds)
 from barsmith.session import materialize
 from barsmith.operators.signals import (cap_to_budget, conditions_column, gate_by_annotation,

@@ -29,6 +29,10 @@ def filter_logs(lines: DataFrame, levels=("INFO", "ERROR", "CRITICAL"), col: str
 
 
 def read_logs(spark, paths) -> DataFrame:
-    """Text log files as (log_file, line_no, value) rows."""
-    df = spark.read.text(paths).withColumn("log_file", F.input_file_name())
-    return df
+    """Text log files as ``(log_file, line_no, value)`` rows, numbered from 1.
+
+    Each file is read whole and split into lines, so numbering follows the
+    file (logs are rotated, which bounds a file's size)."""
+    df = spark.read.option("wholetext", True).text(paths).withColumn("log_file", F.col("_metadata.file_path"))
+    lines = df.select("log_file", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")))
+    return lines.select("log_file", (F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("value"))

@@ -353,3 +353,19 @@ def test_annotate_calls_model_once_per_key(spark):
     assert got == {"p1": ("live", 0.5), "p2": ("live", 0.5)}
     assert new_rows.count() == 2 and ann.count() == 2
     assert calls.value == 2
+
+
+def test_read_and_filter_logs(spark, tmp_path):
+    # Log lines made up for the test.
+    text = ("2024-01-02 09:30:05,120 - INFO - >>> started\n"
+            "2024-01-02 09:31:00,000 - DEBUG - >>> no ERROR found\n"
+            "Traceback (most recent call last): CRITICAL\n"
+            "2024-01-02 09:32:00,000 - DEBUG - >>> quiet\n")
+    p = tmp_path / "bot.log"
+    p.write_text(text)
+    from barsmith.sources.logs import filter_logs, read_logs
+    lines = read_logs(spark, str(p))
+    assert lines.count() == 4
+    got = sorted(((r["line_no"], r["level"], r["message"]) for r in filter_logs(lines).collect()), key=lambda x: x[0])
+    assert got == [(1, "INFO", ">>> started"), (2, "DEBUG", ">>> no ERROR found"),
+                   (3, None, "Traceback (most recent call last): CRITICAL")]
