@@ -33,6 +33,6 @@ def read_logs(spark, paths) -> DataFrame:
 
     Each file is read whole and split into lines, so numbering follows the
     file (logs are rotated, which bounds a file's size)."""
-    df = spark.read.option("wholetext", True).text(paths).withColumn("log_file", F.col("_metadata.file_path"))
+    df = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("log_file"), "value")
     lines = df.select("log_file", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")))
     return lines.select("log_file", (F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("value"))
