@@ -32,3 +32,9 @@ def test_no_pairs_and_no_single_partition(spark, folder, name):
 def test_pause_lookup_broadcasts_small_history(spark, folder):
     p = plan(jobs.pause_state_job(spark, folder))
     assert "BroadcastNestedLoopJoin" in p and "BroadcastExchange" in p
+
+
+@pytest.mark.parametrize("name", ["latest_bars", "indicator_digest"])
+def test_top_k_limits_rows_before_the_shuffle(spark, folder, name):
+    p = plan(getattr(jobs, name + "_job")(spark, folder))
+    assert "WindowGroupLimit" in p
