@@ -31,11 +31,13 @@ def resample_with_marks(bars: DataFrame, interval="5 minutes", keys=("ticker",))
     keys = list(keys)
     sec = _seconds(interval)
     b = bars.withColumn("_bucket", bucket_start("ts", sec))
+    # NULLs are skipped per column: the open is the earliest non-NULL open
+    # and the close the latest non-NULL close.
     out = b.groupBy(*keys, "_bucket").agg(
-        F.min_by("open", "ts").alias("open"),
+        F.min_by("open", F.when(F.col("open").isNotNull(), F.col("ts"))).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max_by("close", "ts").alias("close"),
+        F.max_by("close", F.when(F.col("close").isNotNull(), F.col("ts"))).alias("close"),
         F.sum("volume").alias("volume"),
         F.min("ts").alias("_first_ts"),
         F.min_by("close", "ts").alias("_first_close"),
@@ -51,7 +53,11 @@ def resample_bars(bars: DataFrame, interval="5 minutes", keys=("ticker",)) -> Da
     produce no row.  A (key, bucket) hash aggregate combines map-side.
     """
     keys = list(keys)
-    return resample_with_marks(bars, interval, keys).select(*keys, "ts", *OHLCV)
+    r = resample_with_marks(bars, interval, keys)
+    # A bucket whose prices are all NULL has no bar.
+    r = r.where(F.col("open").isNotNull() & F.col("high").isNotNull() & F.col("low").isNotNull()
+                & F.col("close").isNotNull())
+    return r.select(*keys, "ts", *OHLCV)
 
 
 def session_bars(bars: DataFrame, tz: str = NY) -> DataFrame:

@@ -120,6 +120,30 @@ def driving_frame(bars: DataFrame, interval="5 minutes", keys=("ticker",), fast:
     return out.drop("_first_ts", "_first_close", "_last_ts")
 
 
+def sma(df: DataFrame, n: int = 20, col: str = "close", keys=("ticker",), min_periods: int | None = None,
+        out: str = "sma") -> DataFrame:
+    """Mean of the last ``n`` values of ``col`` per key, across sessions;
+    NULL until ``min_periods`` (default ``n``) values are in the window."""
+    keys = list(keys)
+    need = n if min_periods is None else min_periods
+    s = _chunked(df, keys, n - 1)
+    frame = series_window(keys).rowsBetween(1 - n, 0)
+    v = F.when(F.count(col).over(frame) >= need, F.avg(col).over(frame))
+    return drop_halo(s.withColumn(out, v)).drop(RN)
+
+
+def crossovers(df: DataFrame, a: str = "macd", b: str = "macd_signal", keys=("ticker",)) -> DataFrame:
+    """``bull``: a > b after a <= b on the previous row; ``bear``: a < b after
+    a >= b.  False on a key's first row or when any value is NULL."""
+    keys = list(keys)
+    s = _chunked(df, keys, 1)
+    w = series_window(keys)
+    pa, pb = F.lag(a).over(w), F.lag(b).over(w)
+    bull = F.coalesce((F.col(a) > F.col(b)) & (pa <= pb), F.lit(False))
+    bear = F.coalesce((F.col(a) < F.col(b)) & (pa >= pb), F.lit(False))
+    return drop_halo(s.withColumn("bull", bull).withColumn("bear", bear)).drop(RN)
+
+
 def momentum_gates(drive: DataFrame, min_pct: float = 0.0, lookback: int = 0,
                    loose: bool = False) -> DataFrame:
     """Size gate (``macd_diff >= min_pct * price``) and slope gate (``lookback``

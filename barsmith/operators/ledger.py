@@ -152,7 +152,10 @@ def audit_fills(fills: DataFrame, starting_cash: float = STARTING_CASH) -> DataF
 
 def normalize_positions(snapshots: DataFrame) -> DataFrame:
     """Plain upper-case ticker and one usable price per snapshot row."""
-    code = F.col("code")
+    # Snapshot sources differ in which price columns they carry.
+    for c in ("last_price", "nominal_price", "market_val"):
+        if c not in snapshots.columns:
+            snapshots = snapshots.withColumn(c, F.lit(None).cast("double"))
     ticker = F.upper(F.expr("substr(code, instr(code, '.') + 1)"))
     mv = F.when(F.col("qty") == 0, F.lit(0.0)).otherwise(F.try_divide(F.col("market_val"), F.col("qty")))
     price = F.coalesce(F.col("last_price"), F.col("nominal_price"),

@@ -207,6 +207,11 @@ def scan_bars(bars: DataFrame, tickers, start, end) -> DataFrame:
     written on ``ts`` so Parquet statistics and date partitions prune it.
     """
     rng = (F.col("ts") >= F.lit(start).cast("timestamp")) & (F.col("ts") < F.lit(end).cast("timestamp"))
+    if "date" in bars.columns:
+        # A table partitioned by UTC date: the same range on the partition
+        # column prunes whole folders.
+        rng = rng & F.col("date").between(utc_date(F.lit(start).cast("timestamp")),
+                                          utc_date(F.lit(end).cast("timestamp")))
     b = bars.where(rng)
     if isinstance(tickers, DataFrame):
         req = tickers.select(F.upper(F.col(tickers.columns[0])).alias("ticker")).distinct()
@@ -238,13 +243,16 @@ def read_bar_files(spark: SparkSession, paths: Iterable[str] | str) -> DataFrame
             .csv(paths))
 
 
-def to_stored(raw: DataFrame) -> DataFrame:
+def to_stored(raw: DataFrame, exact: bool = False) -> DataFrame:
     """Raw CSV rows as stored: UTC timestamp, NaN prices as NULL, date key.
-    Ticker text is kept exactly as delivered."""
+    Ticker text is kept exactly as delivered.  ``exact`` stores prices as
+    ``decimal(18,6)`` and volume as a whole number."""
     ts = ns_to_ts("window_start")
+    price_t = "decimal(18,6)" if exact else "double"
+    vol = nan_to_null("volume")
     return raw.select(
-        "ticker", nan_to_null("volume").alias("volume"),
-        *[nan_to_null(c).alias(c) for c in ["open", "close", "high", "low"]],
+        "ticker", (F.round(vol).cast("long") if exact else vol).alias("volume"),
+        *[nan_to_null(c).cast(price_t).alias(c) for c in ["open", "close", "high", "low"]],
         ts.alias("window_start"), F.col("transactions").cast("long").alias("transactions"),
         utc_date(ts).alias("date"))
 
@@ -376,6 +384,11 @@ def upsert_bars(existing: DataFrame, batch_raw: DataFrame) -> DataFrame:
     return kept.select(*CLEAN_COLUMNS).unionByName(fresh.select(*CLEAN_COLUMNS))
 
 
+def new_bars(bars: DataFrame, existing: DataFrame) -> DataFrame:
+    """Clean bars whose (ticker, ts) the existing table does not hold yet."""
+    return bars.join(existing.select("ticker", "ts"), ["ticker", "ts"], "left_anti")
+
+
 def export_table(df: DataFrame, path: str, fmt: str = "csv", mode: str = "errorifexists") -> None:
     """Write any result as CSV with a header or as JSON lines (refuses an
     existing path unless another ``mode`` is given)."""

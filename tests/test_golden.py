@@ -369,3 +369,37 @@ def test_read_and_filter_logs(spark, tmp_path):
     got = sorted(((r["line_no"], r["level"], r["message"]) for r in filter_logs(lines).collect()), key=lambda x: x[0])
     assert got == [(1, "INFO", ">>> started"), (2, "DEBUG", ">>> no ERROR found"),
                    (3, None, "Traceback (most recent call last): CRITICAL")]
+
+
+def test_standalone_sma_and_crossovers(spark):
+    b = flat(spark, CLOSES)
+    assert col(I.sma(b, 3), "sma")[:3] == [None, None, 9.0]
+    assert col(I.sma(b, 3, min_periods=1), "sma")[:2] == [10.0, 9.5]
+    d = I.indicator_series(b, fast=2, slow=3, signal=2, sma_n=2).select("ticker", "ts", "macd", "macd_signal")
+    c = I.crossovers(d)
+    assert [i + 1 for i, x in enumerate(col(c, "bull")) if x] == [5]
+    assert [i + 1 for i, x in enumerate(col(c, "bear")) if x] == [8]
+
+
+def test_resample_skips_null_prices(spark):
+    rows = [("A", m(0), None, 12.0, 9.0, 11.0, 100.0), ("A", m(1), 11.0, 13.0, 10.0, None, 200.0),
+            ("A", m(5), None, None, None, None, 5.0)]
+    r = B.resample_bars(spark.createDataFrame(rows, BAR)).collect()
+    assert len(r) == 1 and (r[0]["open"], r[0]["close"]) == (11.0, 11.0)
+
+
+def test_exact_profile_and_new_bars(spark):
+    raw = spark.createDataFrame([("A", 10.4, 1.5, 1.25, 1.75, 1.0, 1704205800000000000, 3)],
+                                "ticker string, volume double, open double, close double, high double, "
+                                "low double, window_start long, transactions long")
+    e = SB.to_stored(raw, exact=True)
+    assert dict(e.dtypes)["open"] == "decimal(18,6)" and dict(e.dtypes)["volume"] == "bigint"
+    bars = flat(spark, [1.0, 2.0])
+    assert SB.new_bars(bars, bars.limit(1).where(F.col("ts") == m(0))).count() == 1
+
+
+def test_positions_snapshot_without_some_prices(spark):
+    snaps = spark.createDataFrame([(1, m(0), "US.aaa", 2, None)], "account_id long, snapshot_ts timestamp, "
+                                                                  "code string, qty long, market_val double")
+    r = L.normalize_positions(snaps).first()
+    assert r["ticker"] == "AAA" and r["price"] is None
