@@ -49,7 +49,7 @@ def ema(df: DataFrame, span: int = 12, col: str = "close", keys=("ticker",),
 
 def indicator_series(df: DataFrame, keys=("ticker",), fast: int = 12, slow: int = 26,
                      signal: int = 9, sma_n: int = 20, lookback: int = 0,
-                     price_from_marks: bool = True) -> DataFrame:
+                     price_from_marks: bool = True, price_at: str = "label") -> DataFrame:
     """Driving-frame indicators along each key's series of bars.
 
     Adds ``sma`` (mean of the last ``sma_n`` closes, NULL before row
@@ -67,7 +67,9 @@ def indicator_series(df: DataFrame, keys=("ticker",), fast: int = 12, slow: int
     w = series_window(keys)
     cols = [F.when(F.col(RN) >= sma_n - 1, F.avg("close").over(w.rowsBetween(1 - sma_n, 0))).alias("sma")]
     marks = price_from_marks and "_first_ts" in df.columns
-    if marks:
+    if marks and price_at == "close":
+        cols += [F.col("_last_ts").alias("fine_ts"), F.col("close").alias("price")]
+    elif marks:
         at_label = F.col("_first_ts") == F.col("ts")
         cols += [F.when(at_label, F.col("_first_ts")).otherwise(F.lag("_last_ts").over(w)).alias("fine_ts"),
                  F.when(at_label, F.col("_first_close")).otherwise(F.lag("close").over(w)).alias("price")]
@@ -106,17 +108,27 @@ def indicator_series(df: DataFrame, keys=("ticker",), fast: int = 12, slow: int
 
 
 def driving_frame(bars: DataFrame, interval="5 minutes", keys=("ticker",), fast: int = 12,
-                  slow: int = 26, signal: int = 9, sma_n: int = 20, lookback: int = 0) -> DataFrame:
+                  slow: int = 26, signal: int = 9, sma_n: int = 20, lookback: int = 0,
+                  price_at: str = "label") -> DataFrame:
     """The frame entries are decided on: resampled bars (or the 1-minute
-    bars when ``interval`` is None) with MACD, SMA, crossovers and the as-of
-    1-minute ``fine_ts``/``price`` at each label."""
+    bars when ``interval`` is None) with MACD, SMA, crossovers and the
+    1-minute ``fine_ts``/``price`` an entry on that bar trades at.
+
+    ``price_at="label"`` takes the latest 1-minute bar at or before the
+    bucket's label (its start).  The bucket's MACD already uses closes up
+    to the end of the bucket, so this prices with look-ahead; it is the
+    evaluation's historical convention.  ``price_at="close"`` takes the
+    bucket's last 1-minute bar instead, which is known when the bucket
+    closes."""
     keys = list(keys)
     if interval is None:
         base = bars.select(*keys, "ts", "open", "high", "low", "close", "volume")
         out = indicator_series(base, keys, fast, slow, signal, sma_n, lookback)
         return out.withColumn("fine_ts", F.col("ts")).withColumn("price", F.col("close"))
+    if price_at not in ("label", "close"):
+        raise ValueError("price_at is 'label' or 'close'")
     five = resample_with_marks(bars, interval, keys)
-    out = indicator_series(five, keys, fast, slow, signal, sma_n, lookback)
+    out = indicator_series(five, keys, fast, slow, signal, sma_n, lookback, price_at=price_at)
     return out.drop("_first_ts", "_first_close", "_last_ts")
 
 

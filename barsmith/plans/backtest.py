@@ -53,6 +53,7 @@ class EvalConfig:
     starting_cash: float = STARTING_CASH
     conditions: tuple = field(default_factory=tuple)
     block_below: float = -0.25
+    price_at: str = "label"
 
     @property
     def barriers(self) -> bool:
@@ -65,7 +66,8 @@ def frames(bars: DataFrame, cfg: EvalConfig, keys=("ticker",), stage: bool = Fal
     With ``stage`` the driving frame is written once to the shared folder,
     for plans that read it more than once."""
     fine = fine_frame(bars, cfg.vwap_n, cfg.vwap_warmup, keys=keys)
-    drive = driving_frame(bars, cfg.interval, keys, cfg.fast, cfg.slow, cfg.signal, cfg.sma_n, cfg.lookback)
+    drive = driving_frame(bars, cfg.interval, keys, cfg.fast, cfg.slow, cfg.signal, cfg.sma_n, cfg.lookback,
+                          cfg.price_at)
     if stage:
         drive = materialize(drive, "drive")
     return fine, drive

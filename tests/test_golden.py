@@ -403,3 +403,27 @@ def test_positions_snapshot_without_some_prices(spark):
                                                                   "code string, qty long, market_val double")
     r = L.normalize_positions(snaps).first()
     assert r["ticker"] == "AAA" and r["price"] is None
+
+
+def test_price_at_label_or_close(spark):
+    rows = [("A", m(k), c, c, c, c, 1.0) for k, c in [(0, 10.0), (3, 11.0), (6, 12.0), (9, 13.0)]]
+    bars = spark.createDataFrame(rows, BAR)
+    lab = I.driving_frame(bars).orderBy("ts").collect()
+    assert [(r["fine_ts"], r["price"]) for r in lab] == [(m(0), 10.0), (m(3), 11.0)]
+    clo = I.driving_frame(bars, price_at="close").orderBy("ts").collect()
+    assert [(r["fine_ts"], r["price"]) for r in clo] == [(m(3), 11.0), (m(9), 13.0)]
+
+
+def test_past_rows_ignore_future_bars(spark):
+    # With price_at="close" and expanding VWAP, appending later bars leaves
+    # every earlier closed bucket unchanged.
+    import math
+    closes = [100 + math.sin(i / 5.0) for i in range(200)]
+    bars = flat(spark, closes)
+    cut = bars.where(F.col("ts") < m(150))
+    cols = ["ts", "macd", "macd_signal", "sma", "price", "bull", "bear"]
+    full = {r["ts"]: r for r in I.driving_frame(bars, price_at="close").select(*cols).collect()}
+    part = {r["ts"]: r for r in I.driving_frame(cut, price_at="close").select(*cols).collect() if r["ts"] < m(145)}
+    assert part and all(full[t] == r for t, r in part.items())
+    v_full = {r["ts"]: r["vwap"] for r in I.session_vwap(bars).collect()}
+    assert all(v_full[r["ts"]] == r["vwap"] for r in I.session_vwap(cut).collect())
