@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.time import NY, local_date
-from barsmith.operators.series import running
+from barsmith.operators.series import running, running_sum_min
 
 PER_SHARE = 0.005
 BPS = 1.0
@@ -116,8 +116,7 @@ def positions(fills: DataFrame, keys=("account_id",)) -> DataFrame:
     keys = list(keys)
     pk = [*keys, "ticker"]
     f = fills.withColumn("_d", signed_qty().cast("long"))
-    s = running(f, pk, {"_S": ("sum", "_d")}, tiebreak=["seq"])
-    s = running(s, pk, {"_M": ("min", "_S")}, tiebreak=["seq"])
+    s = running_sum_min(f, pk, "_d", "_S", "_M", tiebreak=["seq"])
     held = F.col("_S") - F.least(F.lit(0), F.col("_M"))
     s = s.withColumn("_held", held).withColumn("_o", F.struct("ts", "seq"))
     before = F.col("_held") - F.col("_d")

@@ -167,3 +167,25 @@ def running(df: DataFrame, keys: list[str], specs: dict, ts: str = "ts", tiebrea
             v = F.when(t.isNull(), F.col(out)).otherwise(F.greatest(F.col(out), t))
         d = d.withColumn(out, v).drop("_t_" + out)
     return d if block_col is not None else d.drop(blk)
+
+
+def running_sum_min(df: DataFrame, keys: list[str], col: str, sum_out: str, min_out: str, ts: str = "ts",
+                    tiebreak=(), block_micros: int = DAY_MICROS) -> DataFrame:
+    """Running sum of ``col`` and the running minimum of that running sum,
+    per key, in one two-level scan: each block contributes its total and the
+    minimum of its local prefix sums to the carries of later blocks."""
+    keys = list(keys)
+    d, blk = _blocks(df, ts, block_micros, None)
+    order = [F.col(ts), *[F.col(t) for t in tiebreak]]
+    w = Window.partitionBy(*keys, blk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_ls", F.sum(col).over(w))
+    d = d.withColumn("_lm", F.min("_ls").over(w))
+    tot = d.groupBy(*keys, blk).agg(F.sum(col).alias("_T"), F.min("_ls").alias("_m"))
+    before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    tot = tot.withColumn("_cs", F.coalesce(F.sum("_T").over(before), F.lit(0)))
+    tot = tot.withColumn("_cm", F.min(F.col("_cs") + F.col("_m")).over(before))
+    d = d.join(tot.select(*keys, blk, "_cs", "_cm"), [*keys, blk], "left")
+    s = F.col("_cs") + F.col("_ls")
+    m = F.col("_cs") + F.col("_lm")
+    d = d.withColumn(sum_out, s).withColumn(min_out, F.when(F.col("_cm").isNull(), m).otherwise(F.least(m, F.col("_cm"))))
+    return d.drop("_ls", "_lm", "_cs", "_cm", blk)

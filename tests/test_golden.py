@@ -427,3 +427,12 @@ def test_past_rows_ignore_future_bars(spark):
     assert part and all(full[t] == r for t, r in part.items())
     v_full = {r["ts"]: r["vwap"] for r in I.session_vwap(bars).collect()}
     assert all(v_full[r["ts"]] == r["vwap"] for r in I.session_vwap(cut).collect())
+
+
+def test_running_sum_min_across_days(spark):
+    rows = [("A", dt.datetime(2024, 1, d, 15, h), v) for d, h, v in
+            [(2, 0, 3), (2, 1, -5), (3, 0, 4), (4, 0, -6), (4, 1, 1), (6, 0, 2)]]
+    df = spark.createDataFrame(rows, "ticker string, ts timestamp, v long")
+    r = series.running_sum_min(df, ["ticker"], "v", "s", "m")
+    assert col(r, "s") == [3, -2, 2, -4, -3, -1]
+    assert col(r, "m") == [3, -2, -2, -4, -4, -4]
