@@ -64,3 +64,18 @@ def test_quantiles_within_rank_tolerance(spark, data_dir, sf):
             tol = max(1, math.ceil(0.01 * len(vals)))
             ranks = [i + 1 for i, v in enumerate(vals) if v == q[col]]
             assert ranks and min(abs(rk - exact) for rk in ranks) <= tol
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_annotation_gate_matches_python(spark, data_dir, sf):
+    folder = os.path.join(data_dir, sf)
+    ann = [r for r in jobs.parse_annotations_job(spark, folder).collect() if r["error"] is None]
+    got = {(r["ticker"], r["ts"]): r for r in jobs.gate_by_annotation_job(spark, folder).collect()}
+    for (ticker, ts), r in got.items():
+        cands = [a for a in ann if a["ticker"].upper() == ticker and a["requested_at"] <= ts]
+        best = max(cands, key=lambda a: (a["requested_at"], a["reply_key"])) if cands else None
+        sent = best["sentiment"] if best else None
+        dnt = best["do_not_trade"] if best else None
+        assert (r["sentiment"], r["do_not_trade"]) == (sent, dnt)
+        blocked = bool(dnt) or (sent is not None and sent < -0.25)
+        assert r["passed"] == (not blocked)
