@@ -30,7 +30,8 @@ _STATE = T.StructType([T.StructField("s", T.StringType())])
 
 def _fresh(session):
     return {"session": session, "n1": 0, "vw": [], "bucket": None, "x": None, "closed": 0,
-            "ef": None, "es": None, "sg": None, "pm": None, "ps": None, "closes": [], "last": None}
+            "ef": None, "es": None, "sg": None, "pm": None, "ps": None, "closes": [], "last": None,
+            "fired": []}
 
 
 def decision_step(st: dict, ts_us: int, bucket_us: int, h: float, l: float, c: float, v: float,
@@ -88,7 +89,7 @@ def decision_step(st: dict, ts_us: int, bucket_us: int, h: float, l: float, c: f
     return side, m, sg, vwap, sma
 
 
-def _make_fn(fast, slow, signal, sma_n, vwap_n, interval_us):
+def _make_fn(fast, slow, signal, sma_n, vwap_n, interval_us, once_per_bar=False):
     def fn(key, batches, state):
         st = json.loads(state.get[0]) if state.exists else None
         pdf = pd.concat(list(batches), ignore_index=True).sort_values("ts", kind="stable")
@@ -101,8 +102,16 @@ def _make_fn(fast, slow, signal, sma_n, vwap_n, interval_us):
             if st["last"] is not None and t_us <= st["last"]:
                 continue
             st["last"] = t_us
-            side, m, sg, vwap, sma = decision_step(st, t_us, t_us - t_us % interval_us, float(h), float(l),
+            bucket = t_us - t_us % interval_us
+            if st.get("bucket") != bucket:
+                st["fired"] = []
+            side, m, sg, vwap, sma = decision_step(st, t_us, bucket, float(h), float(l),
                                                    float(c), float(v), fast, slow, signal, sma_n, vwap_n)
+            if side and once_per_bar:
+                if side in st["fired"]:
+                    side = None
+                else:
+                    st["fired"] = st["fired"] + [side]
             if side:
                 out.append((key[0], ts, sess, side, float(c), m, sg, vwap, sma))
         state.update((json.dumps(st),))
@@ -112,12 +121,13 @@ def _make_fn(fast, slow, signal, sma_n, vwap_n, interval_us):
 
 def stream_signals(bars: DataFrame, interval_seconds: int = 300, fast: int = 12, slow: int = 26,
                    signal: int = 9, sma_n: int = 20, vwap_n: int = 390, regular_only: bool = True,
-                   tz: str = NY) -> DataFrame:
-    """BUY/SELL decisions for each arriving regular-hours 1-minute bar."""
+                   tz: str = NY, once_per_bar: bool = False) -> DataFrame:
+    """BUY/SELL decisions for each arriving regular-hours 1-minute bar; with
+    ``once_per_bar`` only the first signal per forming bar and side."""
     b = bars.select("ticker", "ts", "high", "low", "close", "volume")
     if regular_only:
         b = b.where(market_phase("ts", tz) == "regular")
     b = b.withColumn("session", local_date("ts", tz))
-    fn = _make_fn(fast, slow, signal, sma_n, vwap_n, interval_seconds * 1_000_000)
+    fn = _make_fn(fast, slow, signal, sma_n, vwap_n, interval_seconds * 1_000_000, once_per_bar)
     return b.groupBy("ticker").applyInPandasWithState(fn, SIGNAL_SCHEMA, _STATE, "append",
                                                       GroupStateTimeout.NoTimeout)
