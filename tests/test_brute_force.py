@@ -79,3 +79,23 @@ def test_annotation_gate_matches_python(spark, data_dir, sf):
         assert (r["sentiment"], r["do_not_trade"]) == (sent, dnt)
         blocked = bool(dnt) or (sent is not None and sent < -0.25)
         assert r["passed"] == (not blocked)
+
+
+def test_final_net_equity_equals_ending_cash(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from barsmith.operators.ledger import equity_curve
+    from barsmith.plans.backtest import EvalConfig, ticker_pnl, trade_ledger
+
+    folder = os.path.join(data_dir, "sf0.01")
+    bars = jobs._staged_bars(spark, folder)
+    cfg = EvalConfig()
+    led = trade_ledger(bars, cfg=cfg)
+    fills = led.select(F.lit(0).alias("_acct"), "ticker", "ts", "side", "qty", "price",
+                       F.xxhash64("ticker", "ts", "side", "qty", "price").alias("seq"))
+    eq = equity_curve(bars, fills, cfg.starting_cash, net=True, keys=("_acct",))
+    last = {r["ticker"]: r["e"] for r in eq.groupBy("ticker").agg(F.max_by("equity", "ts").alias("e")).collect()}
+    pnl = {r["ticker"]: r["ending_cash"] for r in ticker_pnl(led, cfg).where("ticker IS NOT NULL").collect()}
+    assert pnl and set(pnl) == set(last)
+    for t, cash in pnl.items():
+        assert last[t] == pytest.approx(cash, rel=1e-9)
