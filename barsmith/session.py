@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import SparkSession
 
+import barsmith
+
 
 def build_session(master: str | None = None, app_name: str = "barsmith",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
@@ -60,45 +63,13 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def _package_zip_bytes() -> tuple[bytes, str]:
-    import hashlib
-    import io
-    import os
-    import zipfile
-
-    root = os.path.dirname(os.path.abspath(__file__))
-    base = os.path.dirname(root)
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-        for d, _, files in sorted(os.walk(root)):
-            for f in sorted(files):
-                if f.endswith(".py") or f.endswith(".sql"):
-                    p = os.path.join(d, f)
-                    z.write(p, os.path.relpath(p, base))
-    data = buf.getvalue()
-    return data, hashlib.sha256(data).hexdigest()[:16]
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Make ``barsmith`` importable in Python workers (pandas UDFs).
+    """Send this package's code along with each task that uses it.
 
-    Zips the package into the shared folder and registers it with
-    ``addPyFile``, once per session.  Installing the package on the
-    executors works as well; then this is a no-op besides the flag.
+    Python workers then need neither the package on their path nor a file
+    that driver and executors share.
     """
-    import os
-
-    if spark.conf.get("spark.barsmith.shipped", "false") == "true":
-        return
-    data, digest = _package_zip_bytes()
-    folder = os.path.join(shared_dir(spark).replace("file:", ""), "_barsmith_pkg")
-    os.makedirs(folder, exist_ok=True)
-    path = os.path.join(folder, f"barsmith-{digest}.zip")
-    if not os.path.exists(path):
-        with open(path, "wb") as f:
-            f.write(data)
-    spark.sparkContext.addPyFile(path)
-    spark.conf.set("spark.barsmith.shipped", "true")
+    register_pickle_by_value(barsmith)
 
 
 def prepare(spark: SparkSession) -> SparkSession:
