@@ -46,7 +46,9 @@ def build_trie(pieces: dict[bytes, int]) -> Trie:
     size = 1 << 12
     base, check, piece = [0] * size, [-1] * size, [-1] * size
     check[0] = 0
-    free, roomy, todo = 1, 1, deque([(0, root)])
+    # Slots below 258 do not suit every byte, so the search starts behind them.
+    free = roomy = 258
+    todo = deque([(0, root)])
     while todo:
         at, node = todo.popleft()
         piece[at] = node.pop(0, -1)
@@ -54,7 +56,7 @@ def build_trie(pieces: dict[bytes, int]) -> Trie:
             continue
         codes = sorted(node)
         # Single children fill the gaps; larger families start where the array is still roomy.
-        slot = first = max(free if len(codes) == 1 else roomy, codes[0] + 1)
+        slot = first = free if len(codes) == 1 else roomy
         while True:
             if slot + 258 >= len(check):
                 grow = len(check)
