@@ -25,8 +25,8 @@ from barsmith.session import materialize
 SHINGLE = 5
 BAND_ROWS = 6
 BANDS = 21
-#: Minima whose low bits form the signature; two longs for each retained bit.
-MINIMA = 128
+#: Minima whose low bits form the signature; eight longs for each retained bit.
+MINIMA = 512
 LOW_BITS = 2
 #: Standard deviations that an estimate may fall short before a pair is dropped.
 SLACK = 5.0
@@ -71,8 +71,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 classes.append(_class_of(s) if len(s) else 0)
                 low = np.full(MINIMA, 0xFFFFFFFF, np.uint32)
                 x = (s >> np.uint64(32)).astype(np.uint32)
-                for k in range(0, len(x), 512):
-                    np.minimum(low, (x[k:k + 512, None] * factors).min(axis=0), out=low)
+                for k in range(0, len(x), 128):
+                    np.minimum(low, (x[k:k + 128, None] * factors).min(axis=0), out=low)
                 minima.append(low)
         if not sizes:
             continue
@@ -215,7 +215,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
            .agg(F.count("*").alias("df"), F.min("class").alias("class")).where("df = 1")
            .groupBy("class").agg(F.count("*").alias("own")))
     facts = materialize(candidates.join(own, "class", "left")
-                        .select("class", "n", "rank", "planes", F.coalesce("own", F.lit(0)).alias("own")), "facts")
+                        .select("class", "n", "rank", "planes", "bands", F.coalesce("own", F.lit(0)).alias("own")), "facts")
 
     hubs = (members.join(facts.select("class", "rank"), "class").groupBy("bucket")
             .agg(F.max(F.struct("rank", "class"))["class"].alias("hub")))
@@ -227,15 +227,17 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     # Members outside their bucket's main component may still be linked with others than the hub.
     placed = members.select("bucket", "class").join(roots.toDF("class", "root"), "class", "left").select(
         "bucket", "class", F.coalesce("root", "class").alias("root"))
-    placed = materialize(placed.join(facts.select("class", "n", "own", "planes"), "class"), "placed")
+    placed = materialize(placed.join(facts.select("class", "n", "own", "planes", "bands"), "class"), "placed")
     main = (placed.groupBy("bucket", "root").agg(F.count("*").alias("size"), F.min("n").alias("least"))
             .groupBy("bucket").agg(F.max(F.struct("size", "root"))["root"].alias("main"), F.min("least").alias("least"),
                                    F.count("*").alias("roots")).where("roots > 1"))
     most = F.col("n") - F.col("own")
     strays = (placed.join(main, "bucket").where("root != main")
               .where(100 * most >= percent * (F.col("n") + F.greatest(F.col("least") - most, F.lit(0)))))
+    # A pair that meets in several buckets comes out of its first one alone.
+    first = F.array_intersect("x.bands", "y.bands")[0] == F.col("x.bucket")
     rest = (strays.alias("x").join(placed.alias("y"), (F.col("x.bucket") == F.col("y.bucket"))
-                                   & (F.col("x.root") != F.col("y.root")) & _may_link("x", "y", percent))
+                                   & (F.col("x.root") != F.col("y.root")) & _may_link("x", "y", percent) & first)
             .select(F.greatest("x.class", "y.class").alias("a"), F.least("x.class", "y.class").alias("b")).distinct())
     more = materialize(_confirmed(rest, sets, percent), "links")
     roots = connected_components(links.union(more))
