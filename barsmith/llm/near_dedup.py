@@ -25,11 +25,11 @@ from barsmith.session import materialize
 SHINGLE = 5
 BAND_ROWS = 6
 BANDS = 21
-#: Minima whose low bits form the signature; eight longs for each retained bit.
-MINIMA = 512
+#: Minima whose low bits form the signature; 16 longs for each retained bit.
+MINIMA = 1024
 LOW_BITS = 2
-#: Standard deviations that an estimate may fall short before a pair is dropped.
-SLACK = 5.0
+#: Standard deviations that an estimate may fall short before a pair is dropped: once in 30,000 at the threshold.
+SLACK = 4.0
 
 _SKETCH = ("doc_id long, text_key long, n_shingles long, class long, bands array<long>, planes array<long>")
 
@@ -71,8 +71,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 classes.append(_class_of(s) if len(s) else 0)
                 low = np.full(MINIMA, 0xFFFFFFFF, np.uint32)
                 x = (s >> np.uint64(32)).astype(np.uint32)
-                for k in range(0, len(x), 128):
-                    np.minimum(low, (x[k:k + 128, None] * factors).min(axis=0), out=low)
+                for k in range(0, len(x), 64):
+                    np.minimum(low, (x[k:k + 64, None] * factors).min(axis=0), out=low)
                 minima.append(low)
         if not sizes:
             continue
