@@ -158,7 +158,7 @@ def trade_ledger(bars: DataFrame, sizes: DataFrame | None = None, annotations: D
     ledger = trades.unionByName(flats.select(*keys, "ts", "side", "price", "qty"))
     out = trade_costs(ledger, cfg.per_share, cfg.bps)
     kind = F.when(F.col("side") == "BUY", 0).when(F.col("side") == "SELL", 1).otherwise(2)
-    return out.withColumn("_k", kind).orderBy(*keys, "ts", "_k").drop("_k").select(
+    return out.withColumn("_k", kind).orderBy("ts", *keys, "_k").drop("_k").select(
         *keys, "ts", "side", "price", "qty", "fee", "cash_flow")
 
 

@@ -15,7 +15,7 @@ def filter_logs(lines: DataFrame, levels=("INFO", "ERROR", "CRITICAL"), col: str
     """Lines containing any of ``levels`` anywhere (case-sensitive), split
     into ``log_time`` (New York wall time), ``level`` and ``message`` when
     shaped ``time - LEVEL - message``; other kept lines keep the whole text
-    as message."""
+    as message.  An impossible date gives a null time."""
     v = F.col(col)
     keep = reduce(lambda a, b: a | b, [v.contains(lv) for lv in levels])
     shaped = v.rlike(LINE)
@@ -23,7 +23,7 @@ def filter_logs(lines: DataFrame, levels=("INFO", "ERROR", "CRITICAL"), col: str
     keys = [c for c in ("log_file", "line_no") if c in lines.columns]
     return lines.where(keep).select(
         *keys,
-        F.when(shaped, F.to_timestamp_ntz(t, F.lit("yyyy-MM-dd HH:mm:ss,SSS"))).alias("log_time"),
+        F.when(shaped, F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss,SSS")).cast("timestamp_ntz")).alias("log_time"),
         F.when(shaped, F.regexp_extract(v, LINE, 2)).alias("level"),
         F.when(shaped, F.regexp_extract(v, LINE, 3)).otherwise(v).alias("message"))
 
