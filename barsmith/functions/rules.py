@@ -9,13 +9,14 @@ as a Spark SQL expression with NULL-safe semantics:
 * ``**`` becomes ``pow`` (NaN and division-like poles become NULL),
 * chained comparisons become ``AND`` chains,
 * ``/`` becomes ``try_divide`` (division by zero gives NULL),
-* a NULL anywhere makes the whole condition false, even under ``not``/``!=``
-  (the caller wraps the result in ``coalesce(..., false)``).
+* a NULL input, quotient or power anywhere makes the whole condition false,
+  even under ``not``, ``!=`` or beside a true branch of ``or``.
 """
 
 from __future__ import annotations
 
 import ast
+import re
 
 # The rule inputs a condition may name (case-sensitive).
 RULE_NAMES = ("close", "vwap", "sma", "macd", "macd_signal", "macd_diff",
@@ -25,6 +26,10 @@ _CMP = {ast.Lt: "<", ast.LtE: "<=", ast.Gt: ">", ast.GtE: ">=", ast.Eq: "=", ast
 _BIN = {ast.Add: "+", ast.Sub: "-", ast.Mult: "*"}
 
 
+# Python text outside the grammar: comments, and numbers in base 2, 8 or 16 or with underscores.
+_FOREIGN = re.compile(r"#|(?<!\w)(0[xob]|\.?\d[\w.]*_)", re.IGNORECASE)
+
+
 class _Reject(Exception):
     pass
 
@@ -69,7 +74,7 @@ def _names(tree) -> set[str]:
 def check_condition(text) -> str:
     """'ok', 'syntax' (does not fit the grammar, empty included) or
     'unknown_name' (fits, but names something other than a rule input)."""
-    if text is None or not str(text).strip():
+    if text is None or not str(text).strip() or _FOREIGN.search(str(text)):
         return "syntax"
     try:
         tree = ast.parse(str(text).strip(), mode="eval")
@@ -124,9 +129,10 @@ def _bool(node) -> str:
 
 
 def condition_sql(text: str) -> str:
-    """Spark SQL boolean for a condition that :func:`check_condition` accepts;
-    NULL when an input is NULL (wrap it in ``coalesce(..., false)``)."""
+    """Spark SQL boolean, never NULL, for a condition that :func:`check_condition` accepts."""
     if check_condition(text) != "ok":
         raise ValueError(f"invalid condition: {text!r}")
     tree = ast.parse(str(text).strip(), mode="eval")
-    return _bool(tree.body)
+    needed = [f"`{name}`" for name in sorted(_names(tree))]
+    needed += [_num(n) for n in ast.walk(tree) if isinstance(n, ast.BinOp) and isinstance(n.op, (ast.Div, ast.Pow))]
+    return "(" + " AND ".join([f"{x} IS NOT NULL" for x in needed] + [_bool(tree.body)]) + ")"

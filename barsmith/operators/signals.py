@@ -34,8 +34,16 @@ def strip_fences(text) -> Column:
 
 
 def parse_rule_docs(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the parsed ``rules`` list (NULL when unreadable)."""
-    parsed = F.from_json(strip_fences("text"), RULES_SCHEMA,
+    """``doc_id`` and the parsed ``rules`` list (NULL when unreadable).
+
+    The parser stops after the first JSON value.  Text that follows it breaks
+    at least one of two wrappings, as a list item or as a field, so a document
+    counts only if it reads as a single value in both.
+    """
+    text = strip_fences("text")
+    item = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    value = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "value string")["value"]
+    parsed = F.from_json(F.when((F.size(item) == 1) & value.isNotNull(), text), RULES_SCHEMA,
                          {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
                           "allowNonNumericNumbers": "false"})
     return docs.select("doc_id", parsed["rules"].alias("rules"))
@@ -71,10 +79,10 @@ def validate_rule_conditions(rule_sets: DataFrame) -> DataFrame:
 
 
 def conditions_column(conditions: list[str]) -> Column:
-    """AND of the accepted conditions, NULL-as-false; true when empty."""
+    """AND of the accepted conditions; true when empty."""
     out = F.lit(True)
     for c in conditions:
-        out = out & F.coalesce(F.expr(condition_sql(c)), F.lit(False))
+        out = out & F.expr(condition_sql(c))
     return out
 
 
