@@ -10,6 +10,8 @@ can be NULL or NaN.  ``clean_bars`` turns that into one trusted bar per
 from __future__ import annotations
 
 import datetime as _dt
+import os
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -263,41 +265,51 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def table_generations(spark: SparkSession, path: str) -> list[int]:
-    """Generation numbers present in a bar table folder."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("generation="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def _table_parts(spark: SparkSession, path: str) -> tuple[dict[int, list[str]], int]:
+    """Finished parts of a bar table by generation, and the highest generation begun (-1: none)."""
+    fs, top = _fs(spark, path)
+    folders = lambda p: [st.getPath() for st in fs.listStatus(p) if st.isDirectory()] if fs.exists(p) else []
+    finished, highest = {}, -1
+    for generation in folders(top):
+        if generation.getName().startswith("generation="):
+            number = int(generation.getName().split("=", 1)[1])
+            highest = max(highest, number)
+            parts = [str(p) for p in folders(generation) if fs.exists(_fs(spark, f"{p}/_SUCCESS")[1])]
+            if parts:
+                finished[number] = parts
+    return finished, highest
 
 
 def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current content of a bar table: its newest generation."""
-    gens = table_generations(spark, path)
-    if not gens:
+    """The current content of a bar table: the finished parts of its newest generation."""
+    finished, _ = _table_parts(spark, path)
+    if not finished:
         return spark.createDataFrame([], STORED_SCHEMA)
-    return spark.read.schema(STORED_SCHEMA).parquet(f"{path.rstrip('/')}/generation={gens[-1]}").select(*STORED_COLUMNS)
+    parts = finished[max(finished)]
+    table = spark.read.schema(STORED_SCHEMA).option("basePath", os.path.dirname(parts[0])).parquet(*parts)
+    return table.select(*STORED_COLUMNS)
 
 
-def write_bars(stored: DataFrame, path: str, replace: bool = False) -> None:
+def write_bars(stored: DataFrame, path: str, replace: bool = False, part: str | None = None) -> None:
     """Append to (or replace) the bar table, partitioned by UTC date.
 
-    The table folder holds generations; reads see the newest.  Append adds
-    files to the newest generation; replace starts an empty new generation
-    and writes into it, so replacing never deletes earlier files.  Rows are
-    clustered by date and sorted by ticker and time inside each file, so
-    Parquet statistics prune ticker and time filters.
+    The table folder holds generations, and these hold one part for each
+    write.  Append adds a part to the newest generation; replace starts a new
+    one, so earlier files are never deleted.  Reads see finished parts only,
+    so a write that fails changes nothing.  A named ``part`` that is already
+    finished is not written again.
+
+    Rows are split into ranges of date, ticker and time, so a large date is
+    written by several tasks and Parquet statistics prune all three.
     """
-    spark = stored.sparkSession
-    gens = table_generations(spark, path)
-    gen = (gens[-1] + 1 if gens else 0) if replace else (gens[-1] if gens else 0)
-    (stored.repartition("date").sortWithinPartitions("date", "ticker", "window_start")
-     .write.mode("append").partitionBy("date").parquet(f"{path.rstrip('/')}/generation={gen}"))
+    finished, highest = _table_parts(stored.sparkSession, path)
+    generation = highest + 1 if replace or not finished else max(finished)
+    folder = f"{path.rstrip('/')}/generation={generation}/part={part or uuid.uuid4().hex[:12]}"
+    if part and any(done.endswith("/part=" + part) for done in finished.get(generation, [])):
+        return
+    order = ["date", "ticker", "window_start"]
+    (stored.repartitionByRange(*order).sortWithinPartitions(*order)
+     .write.mode("append").partitionBy("date").parquet(folder))
 
 
 def _existing(spark: SparkSession, patterns: list[str]) -> list[str]:
@@ -371,14 +383,16 @@ def import_recent_months(spark: SparkSession, root: str, table_path: str,
 # Upsert of a later delivery
 
 
-def upsert_bars(existing: DataFrame, batch_raw: DataFrame) -> DataFrame:
+def upsert_bars(existing: DataFrame, batch_raw: DataFrame, quarantine: str | None = None) -> DataFrame:
     """Merge a later raw delivery into a clean bar table.
 
     Keys present among the batch's valid rows take the batch's chosen row;
     other keys keep the existing row.  Rerunning with the same batch gives
-    the same table.  Invalid batch rows are left out (see
-    :func:`quarantine_bars`).
+    the same table.  Invalid batch rows are left out; with ``quarantine``,
+    they are written to that new folder with their reason.
     """
+    if quarantine is not None:
+        quarantine_bars(batch_raw).write.parquet(quarantine)
     fresh = clean_bars(batch_raw)
     kept = existing.join(fresh.select("ticker", "ts"), ["ticker", "ts"], "left_anti")
     return kept.select(*CLEAN_COLUMNS).unionByName(fresh.select(*CLEAN_COLUMNS))

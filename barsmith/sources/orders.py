@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,10 +57,6 @@ def order_fills(history: DataFrame, dedupe: bool = True) -> DataFrame:
                     F.col("dealt_qty").alias("qty"), F.col("dealt_avg_price").alias("price"))
 
 
-def _local(path: str) -> str:
-    return path[5:] if path.startswith("file:") else path
-
-
 def read_order_history(spark: SparkSession, path: str) -> DataFrame:
     """The JSON-array history file(s) as a typed table; missing means empty.
     Adds ``created_ts`` parsed from ``create_time``."""
@@ -74,16 +73,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def _records_to_array(batches):
-    import json
-
-    import pandas as pd
-
-    recs = []
-    for pdf in batches:
-        recs.extend(json.loads(pdf.to_json(orient="records")))
-    if recs:
-        yield pd.DataFrame({"value": [json.dumps(recs, ensure_ascii=False)]})
+def _array_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of one JSON array that holds a task's records."""
+    lead = "["
+    for batch in batches:
+        lines = []
+        for record in batch.column("value").to_pylist():
+            lines.append(lead + record)
+            lead = ","
+        yield pa.RecordBatch.from_arrays([pa.array(lines, pa.string())], ["value"])
+    if lead == ",":
+        yield pa.RecordBatch.from_arrays([pa.array(["]"])], ["value"])
 
 
 def append_orders(batch: DataFrame, path: str) -> None:
@@ -92,6 +92,5 @@ def append_orders(batch: DataFrame, path: str) -> None:
     Earlier files are never rewritten; each task of an append writes one file
     holding one JSON array of its records (the bot's own file format).
     """
-    recs = batch.select(*ORDER_COLUMNS)
-    arrays = recs.mapInPandas(_records_to_array, "value string")
-    arrays.write.mode("append").text(path)
+    records = batch.select(F.to_json(F.struct(*ORDER_COLUMNS), {"ignoreNullFields": "false"}).alias("value"))
+    records.mapInArrow(_array_lines, "value string").write.mode("append").text(path)
