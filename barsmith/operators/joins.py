@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.operators.series import forward_fill
 
-BROADCAST_ROWS = 100_000
-
 
 def asof_join(left: DataFrame, right: DataFrame, keys: list[str], payload: list[str],
               left_ts: str = "ts", right_ts: str = "ts", right_order=(),
@@ -47,31 +45,6 @@ def asof_join(left: DataFrame, right: DataFrame, keys: list[str], payload: list[
     return out.select(*lcols, *[F.col("_pay._p_" + p).alias(p) for p in payload])
 
 
-def interval_asof_small(left: DataFrame, right: DataFrame, payload: list[str], left_ts: str = "ts",
-                        right_ts: str = "ts", right_order=(), max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """As-of lookup into a small, keyless history table (such as the pause
-    switch): the right side becomes validity intervals ``[t_i, t_{i+1})`` and
-    is broadcast into a range join.  Its row count is checked first; above
-    ``max_rows`` the exact chunked :func:`asof_join` is used instead.
-    """
-    n = right.count()
-    if n > max_rows:
-        lk = left.withColumn("_k", F.lit(0))
-        rk = right.withColumn("_k", F.lit(0))
-        return asof_join(lk, rk, ["_k"], payload, left_ts, right_ts, right_order,
-                         block_micros=3_600_000_000).drop("_k")
-    order = [F.col(right_ts)] + [F.col(o) for o in right_order]
-    w = Window.orderBy(*order)
-    iv = right.select(F.col(right_ts).alias("_from"), *payload,
-                      F.lead(right_ts).over(w).alias("_to"),
-                      F.row_number().over(w).alias("_i"))
-    # Equal start times: the last in order wins, so its interval is kept
-    # and the earlier ones become empty.
-    cond = (F.col(left_ts) >= F.col("_from")) & (F.col("_to").isNull() | (F.col(left_ts) < F.col("_to")))
-    j = left.join(F.broadcast(iv), cond, "left")
-    return j.drop("_from", "_to", "_i")
-
-
 def triple_barrier(entries: DataFrame, bars: DataFrame, tp: float = 0.01, sl: float = 0.005,
                    minutes: int = 60, keys=("ticker",), entry_ts: str = "entry_ts",
                    entry_price: str = "entry_price") -> DataFrame:
@@ -125,12 +98,23 @@ def align_timeframes(fine: DataFrame, drive: DataFrame, cols=("macd", "macd_sign
     return forward_fill(j, keys, list(cols))
 
 
+def with_pause_state(rows: DataFrame, flags: DataFrame) -> DataFrame:
+    """``rows`` with ``paused``, the switch in force at ``ts``: the latest flag
+    at or before it (equal times: paused wins), false before the first flag.
+
+    Only the distinct minutes meet the flag history; rows then join their
+    minute by equality.
+    """
+    day = 86_400_000_000
+    minutes = rows.select("ts").distinct().withColumn("_all", F.lit(0))
+    history = flags.select(F.lit(0).alias("_all"), "updated_at", "paused")
+    state = asof_join(minutes, history, ["_all"], ["paused"], "ts", "updated_at", ["paused"], block_micros=day)
+    return rows.join(state.select("ts", F.coalesce("paused", F.lit(False)).alias("paused")), "ts", "left")
+
+
 def pause_state(bars: DataFrame, flags: DataFrame) -> DataFrame:
-    """The pause switch in force at each bar: the latest flag at or before
-    the bar (equal times: paused wins), false before the first flag."""
-    f = flags.select("updated_at", "paused")
-    j = interval_asof_small(bars.select("ticker", "ts"), f, ["paused"], "ts", "updated_at", ["paused"])
-    return j.select("ticker", "ts", F.coalesce("paused", F.lit(False)).alias("paused"))
+    """The pause switch in force at each bar."""
+    return with_pause_state(bars.select("ticker", "ts"), flags).select("ticker", "ts", "paused")
 
 
 def _barrier_unbounded(entries: DataFrame, bars: DataFrame, tp: float, sl: float, keys: list[str],

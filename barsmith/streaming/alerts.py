@@ -4,42 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 from pyspark.sql.streaming import StreamingQuery
 
 from barsmith.functions.time import NY, local_date, market_phase
-
-
-def pause_intervals(flags: DataFrame) -> DataFrame:
-    """The pause history as ``[from, to)`` intervals (equal times: paused wins).
-    The history is a small control table."""
-    w = Window.orderBy("updated_at", "paused")
-    return flags.select(F.col("updated_at").alias("_from"), "paused",
-                        F.lead("updated_at").over(w).alias("_to"))
+from barsmith.operators.joins import with_pause_state
+from barsmith.streaming.orders import write_batch_once
 
 
 def alert_filter(signals: DataFrame, flags: DataFrame, holidays: DataFrame, tz: str = NY) -> DataFrame:
     """Signals not paused, in the regular phase and on a trading day, with a
-    one-line message.  Works on streams (stream-static joins) and batches."""
-    iv = F.broadcast(pause_intervals(flags))
-    cond = (signals["ts"] >= iv["_from"]) & (iv["_to"].isNull() | (signals["ts"] < iv["_to"]))
-    s = signals.join(iv, cond, "left").withColumn("_paused", F.coalesce("paused", F.lit(False)))
-    s = s.drop("_from", "_to", "paused")
+    one-line message.  Takes a batch, or one micro-batch of a stream."""
+    s = with_pause_state(signals, flags)
     full = F.broadcast(holidays.where(~F.col("early_close")).select(F.col("holiday_date").alias("_hd")))
     s = s.withColumn("_d", local_date("ts", tz))
     s = s.join(full, s["_d"] == full["_hd"], "left_anti")
-    s = s.where(~F.col("_paused") & (market_phase("ts", tz) == "regular") & F.dayofweek("_d").between(2, 6))
+    s = s.where(~F.col("paused") & (market_phase("ts", tz) == "regular") & F.dayofweek("_d").between(2, 6))
     msg = F.format_string("%s signal: %s at %.4f", F.col("side"), F.col("ticker"), F.col("price"))
     return s.select("ticker", "ts", "side", "price", msg.alias("message"))
 
 
 def start_alerts(signals: DataFrame, flags: DataFrame, holidays: DataFrame, path: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
-    """Append alerts to a checkpointed JSON sink (each alert once)."""
-    w = (alert_filter(signals, flags, holidays).writeStream.format("json")
-         .option("checkpointLocation", checkpoint).outputMode("append"))
+    """Append alerts as JSON lines, one folder per micro-batch (each alert once)."""
+    def write(df, batch_id):
+        df = df.persist()
+        write_batch_once(alert_filter(df, flags, holidays), f"{path}/batch_id={batch_id}", "json")
+        df.unpersist()
+
+    w = signals.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")
-    return w.start(path)
+    return w.start()
 
 
 def start_live_decision(spark: SparkSession, signals: DataFrame, cash: DataFrame, snapshots: DataFrame,
@@ -50,7 +44,6 @@ def start_live_decision(spark: SparkSession, signals: DataFrame, cash: DataFrame
     allowed by the pause switch and the calendar become alerts.  Both tables
     are appended under ``path`` (``intents``, ``alerts``), tagged by batch."""
     from barsmith.plans.live import order_intents
-    from barsmith.streaming.orders import write_batch_once
 
     def write(df, batch_id):
         # One folder per batch and table; a replayed batch already committed

@@ -15,20 +15,21 @@ from barsmith.operators.ledger import status_outcome
 from barsmith.sources.orders import ORDER_COLUMNS, order_fills
 
 
-def stream_order_outcomes(events: DataFrame, timeout_seconds: int = 20, lateness: str = "30 seconds") -> DataFrame:
-    """Per order, the outcome of its status events within the timeout,
-    emitted once after the order's window has closed.
-
-    The watermark runs on ``placed_ts``; with events arriving in time order
-    and a lateness of at least the timeout, every event that can decide an
-    order has arrived when the watermark passes its placement.
+def stream_order_outcomes(events: DataFrame, timeout_seconds: int = 20, lateness: str = "30 seconds",
+                          idle: str = "1 day") -> DataFrame:
+    """Per order, the outcome of its status events within the timeout of
+    their placement, emitted once when the order has had no event for ``idle``.
+
+    An order may be placed again under its id, so ``idle`` must cover the
+    longest pause before that; where ids are never used again, the timeout is
+    enough.  Events after the timeout decide nothing, but their order still
+    gets its row.
     """
-    e = events.withWatermark("placed_ts", lateness).where(
-        F.col("ts") <= F.col("placed_ts") + F.expr(f"INTERVAL {int(timeout_seconds)} SECONDS"))
     o = status_outcome()
-    prio = F.when(o == "filled", 0).otherwise(1)
-    g = e.groupBy("order_id", "placed_ts").agg(
-        F.min_by(F.struct(o.alias("o"), F.col("ts").alias("t")), F.when(o.isNotNull(), F.struct("ts", prio))).alias("d"))
+    in_time = F.col("ts") <= F.col("placed_ts") + F.expr(f"INTERVAL {int(timeout_seconds)} SECONDS")
+    order = F.struct("ts", F.when(o == "filled", 0).otherwise(1))
+    g = events.withWatermark("ts", lateness).groupBy("order_id", F.session_window("ts", idle)).agg(
+        F.min_by(F.struct(o.alias("o"), F.col("ts").alias("t")), F.when(o.isNotNull() & in_time, order)).alias("d"))
     return g.select("order_id", F.coalesce(F.col("d.o"), F.lit("unresolved")).alias("outcome"),
                     F.col("d.t").alias("decided_ts"))
 
@@ -41,28 +42,40 @@ POSITION_SCHEMA = T.StructType([
 _STATE = T.StructType([T.StructField("s", T.StringType())])
 
 
-def _update_positions(key, batches, state):
-    """Apply new fills of one (account, ticker) in (ts, seq) order."""
-    if state.exists:
-        held, avg, last, seen = json.loads(state.get[0])
-    else:
-        held, avg, last, seen = 0, 0.0, None, None
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["ts", "seq"], kind="stable")
-    for side, q, p, ts, seq in zip(pdf["side"], pdf["qty"], pdf["price"], pdf["ts"], pdf["seq"]):
-        mark = [int(pd.Timestamp(ts).value), int(seq)]
-        if seen is not None and mark <= seen:
-            continue
-        q, p = int(q), float(p)
-        if str(side).upper() == "BUY":
-            avg = (avg * held + q * p) / (held + q)
-            held += q
+#: Microseconds of fills that a position's state keeps one by one, to put late ones in their place.
+LATE_MICROS = 3_600_000_000
+
+
+def _apply_fills(position: list, fills: list) -> list:
+    """``[held, average cost, last price]`` after ``fills`` in their order."""
+    held, avg, last = position
+    for _, _, side, qty, price in fills:
+        if side == "BUY":
+            avg = (avg * held + qty * price) / (held + qty)
+            held += qty
         else:
-            held -= q
+            held -= qty
             if held <= 0:
                 held, avg = 0, 0.0
-        last, seen = p, mark
-    state.update((json.dumps([held, avg, last, seen]),))
+        last = price
+    return [held, avg, last]
+
+
+def _update_positions(key, batches, state):
+    """Position of one (account, ticker) after its new fills.
+
+    The state holds the position before the latest hour of fills and those
+    fills, so a late fill is applied at its own (ts, seq).
+    """
+    settled, recent = json.loads(state.get[0]) if state.exists else ([0, 0.0, None], [])
+    for pdf in batches:
+        recent += [[pd.Timestamp(ts).value // 1000, int(seq), str(side).upper(), int(q), float(p)] for ts, seq, side, q, p
+                   in zip(pdf["ts"], pdf["seq"], pdf["side"], pdf["qty"], pdf["price"])]
+    recent.sort(key=lambda fill: fill[:2])
+    held, avg, last = _apply_fills(settled, recent)
+    cut = recent[-1][0] - LATE_MICROS
+    settled = _apply_fills(settled, [fill for fill in recent if fill[0] < cut])
+    state.update((json.dumps([settled, [fill for fill in recent if fill[0] >= cut]]),))
     yield pd.DataFrame({"account_id": [key[0]], "ticker": [key[1]], "qty": [held],
                         "avg_cost": [avg], "last_price": [last]})
 
@@ -71,9 +84,8 @@ def stream_positions(history: DataFrame, lateness: str = "1 hour") -> DataFrame:
     """Position updates per (account, ticker) from a stream of order records.
 
     Exact repeats within the lateness are dropped, filled records become
-    fills, and each key's state (held, average cost, last price, last
-    applied fill) is kept across batches in the checkpoint.  Emits the
-    current position of every key touched by a batch.
+    fills, and each key's state is kept across batches in the checkpoint.
+    Emits the current position of every key touched by a batch.
     """
     h = history.withColumn("_cts", F.to_timestamp(F.substring("create_time", 1, 19)))
     h = h.withWatermark("_cts", lateness).dropDuplicatesWithinWatermark(ORDER_COLUMNS)
@@ -82,14 +94,14 @@ def stream_positions(history: DataFrame, lateness: str = "1 hour") -> DataFrame:
         _update_positions, POSITION_SCHEMA, _STATE, "update", GroupStateTimeout.NoTimeout)
 
 
-def write_batch_once(df: DataFrame, folder: str) -> None:
+def write_batch_once(df: DataFrame, folder: str, fmt: str = "parquet") -> None:
     """Write a micro-batch's rows to ``folder`` unless a committed copy exists."""
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     done = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/_SUCCESS")
     if done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
         return
-    df.write.mode("append").parquet(folder)
+    df.write.mode("append").format(fmt).save(folder)
 
 
 def start_changelog(updates: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -5,6 +5,10 @@ the last closed 5-minute bar, the closes needed for the SMA, the VWAP window
 and the forming bar.  Each arriving bar is one step of the same rule that
 ``barsmith.plans.live.confirmed_signals`` evaluates in batch; the state
 resets when a new session starts.
+
+A bar that arrives late in its session takes its place: the session so far
+is stepped through again with it, and it gets its own decision.  Decisions
+already sent stay.  Bars of a session that has ended decide nothing.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ _STATE = T.StructType([T.StructField("s", T.StringType())])
 def _fresh(session):
     return {"session": session, "n1": 0, "vw": [], "bucket": None, "x": None, "closed": 0,
             "ef": None, "es": None, "sg": None, "pm": None, "ps": None, "closes": [], "last": None,
-            "fired": []}
+            "fired": [], "bars": []}
 
 
 def decision_step(st: dict, ts_us: int, bucket_us: int, h: float, l: float, c: float, v: float,
@@ -90,30 +94,40 @@ def decision_step(st: dict, ts_us: int, bucket_us: int, h: float, l: float, c: f
 
 
 def _make_fn(fast, slow, signal, sma_n, vwap_n, interval_us, once_per_bar=False):
+    def advance(st, bar):
+        """The state's next bar, and its decision."""
+        t_us, *prices = bar
+        bucket = t_us - t_us % interval_us
+        if st["bucket"] != bucket:
+            st["fired"] = []
+        side, *levels = decision_step(st, t_us, bucket, *prices, fast, slow, signal, sma_n, vwap_n)
+        if side and once_per_bar:
+            side, st["fired"] = (None if side in st["fired"] else side), [*st["fired"], side]
+        st["last"] = t_us
+        st["bars"].append(bar)
+        return side, levels
+
     def fn(key, batches, state):
         st = json.loads(state.get[0]) if state.exists else None
         pdf = pd.concat(list(batches), ignore_index=True).sort_values("ts", kind="stable")
         out = []
-        for ts, sess, h, l, c, v in zip(pdf["ts"], pdf["session"], pdf["high"], pdf["low"], pdf["close"], pdf["volume"]):
-            t_us = int(pd.Timestamp(ts).value // 1000)
-            s_str = str(sess)
-            if st is None or st["session"] != s_str:
-                st = _fresh(s_str)
-            if st["last"] is not None and t_us <= st["last"]:
+        for ts, sess, *prices in zip(pdf["ts"], pdf["session"], pdf["high"], pdf["low"], pdf["close"], pdf["volume"]):
+            session = str(sess)
+            if st is not None and session < st["session"]:
+                continue
+            if st is None or session > st["session"]:
+                st = _fresh(session)
+            bar = [int(pd.Timestamp(ts).value // 1000), *map(float, prices)]
+            if st["last"] is None or bar[0] > st["last"]:
+                side, levels = advance(st, bar)
+            elif any(held[0] == bar[0] for held in st["bars"]):
                 continue
-            st["last"] = t_us
-            bucket = t_us - t_us % interval_us
-            if st.get("bucket") != bucket:
-                st["fired"] = []
-            side, m, sg, vwap, sma = decision_step(st, t_us, bucket, float(h), float(l),
-                                                   float(c), float(v), fast, slow, signal, sma_n, vwap_n)
-            if side and once_per_bar:
-                if side in st["fired"]:
-                    side = None
-                else:
-                    st["fired"] = st["fired"] + [side]
+            else:
+                bars = sorted([*st["bars"], bar])
+                st = _fresh(session)
+                side, levels = [advance(st, b) for b in bars][bars.index(bar)]
             if side:
-                out.append((key[0], ts, sess, side, float(c), m, sg, vwap, sma))
+                out.append((key[0], ts, sess, side, bar[3], *levels))
         state.update((json.dumps(st),))
         yield pd.DataFrame(out, columns=[f.name for f in SIGNAL_SCHEMA.fields])
     return fn
