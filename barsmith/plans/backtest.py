@@ -101,7 +101,7 @@ def entry_candidates(drive: DataFrame, fine: DataFrame, annotations: DataFrame |
     else:
         bulls = bulls.withColumn("_rule", F.lit(True))
     c = bulls.select(*keys, "ts", "price", "size_gate", "slope_gate", "_rule")
-    if annotations is not None and keys == ["ticker"]:
+    if annotations is not None:
         c = gate_by_annotation(c, annotations, cfg.block_below)
     else:
         c = (c.withColumn("sentiment", F.lit(None).cast("double"))
@@ -131,7 +131,7 @@ def trade_ledger(bars: DataFrame, sizes: DataFrame | None = None, annotations: D
                  cfg: EvalConfig = EvalConfig(), keys=("ticker",), prepared=None) -> DataFrame:
     """All trades of one evaluation: BUY entries, SELL exits (barrier exits
     when any barrier is set, else bear-cross exits) and FLAT close-outs,
-    with fees and cash flow, ordered by time.
+    with fees and cash flow, in no order (see :func:`time_ordered`).
 
     ``prepared`` may pass in ``(fine, drive)`` frames built earlier with the
     same indicator settings (a parameter sweep shares them)."""
@@ -156,12 +156,16 @@ def trade_ledger(bars: DataFrame, sizes: DataFrame | None = None, annotations: D
     extra = [k for k in keys if k != "ticker"]
     flats = close_open_positions(trades, bars, extra, extra)
     ledger = trades.unionByName(flats.select(*keys, "ts", "side", "price", "qty"))
-    out = trade_costs(ledger, cfg.per_share, cfg.bps)
-    kind = F.when(F.col("side") == "BUY", 0).when(F.col("side") == "SELL", 1).otherwise(2)
-    return out.withColumn("_k", kind).orderBy("ts", *keys, "_k").drop("_k").select(
+    return trade_costs(ledger, cfg.per_share, cfg.bps).select(
         *keys, "ts", "side", "price", "qty", "fee", "cash_flow")
 
 
+def time_ordered(ledger: DataFrame) -> DataFrame:
+    """Trades by time and ticker; at equal times entries, then exits, then close-outs."""
+    kind = F.when(F.col("side") == "BUY", 0).when(F.col("side") == "SELL", 1).otherwise(2)
+    return ledger.orderBy("ts", "ticker", kind)
+
+
 def ticker_pnl(ledger: DataFrame, cfg: EvalConfig, keys=("ticker",)) -> DataFrame:
     """Per key: ending cash, net P&L and counts (starting cash each), plus a
     total row when keyed by ticker alone."""
@@ -217,7 +221,7 @@ def walk_forward(bars: DataFrame, test_days: int, embargo_days: int = 0, sizes=N
 
     folds = walk_forward_folds(bars, test_days, embargo_days).where(F.col("fold").isNotNull())
     b = bars.withColumn("session", local_date("ts")).join(F.broadcast(folds), "session").drop("session")
-    led = trade_ledger(b, sizes, None, cfg, keys=("fold", "ticker"))
+    led = trade_ledger(b, sizes, annotations, cfg, keys=("fold", "ticker"))
     return ticker_pnl(led, cfg, keys=("fold", "ticker"))
 
 
@@ -231,7 +235,8 @@ def parameter_sweep(bars: DataFrame, grid: list[dict], sizes=None, annotations=N
     for i, g in enumerate(grid):
         c = replace(cfg, **g)
         # Frames depend only on the indicator settings: build each variant once.
-        fk = (c.interval, c.fast, c.slow, c.signal, c.sma_n, c.vwap_n, c.vwap_warmup, c.lookback)
+        fk = (c.interval, c.fast, c.slow, c.signal, c.sma_n, c.vwap_n, c.vwap_warmup, c.lookback,
+              c.price_at)
         if fk not in shared:
             shared[fk] = frames(bars, c, stage=True)
         led = trade_ledger(bars, sizes, annotations, c, prepared=shared[fk])

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from barsmith.operators.joins import align_timeframes
 from barsmith.operators.ledger import equity_curve
 from barsmith.plans.backtest import EvalConfig, frames, trade_ledger
+from barsmith.session import materialize
 
 
 def trigger_proximity(bars: DataFrame, sizes=None, annotations=None, cfg: EvalConfig = EvalConfig()) -> DataFrame:
     """Per 1-minute bar: distance of MACD to its signal, of close to VWAP and
     to SMA, the evaluation's gross equity per ticker, and the trade sides
     executed at that minute."""
-    fine, drive = frames(bars, cfg)
+    fine, drive = frames(bars, cfg, stage=True)
     a = align_timeframes(fine.select("ticker", "ts", "close", "vwap"), drive)
-    led = trade_ledger(bars, sizes, annotations, cfg)
+    led = materialize(trade_ledger(bars, sizes, annotations, cfg, prepared=(fine, drive)), "ledger")
     fills = led.select(F.lit(0).alias("_acct"), "ticker", "ts", "side", "qty", "price",
                        F.xxhash64("ticker", "ts", "side", "qty", "price").alias("seq"))
     eq = equity_curve(bars, fills, cfg.starting_cash, keys=("_acct",)).drop("_acct")

@@ -27,7 +27,7 @@ from barsmith.sources import logs as SL
 from barsmith.sources import orders as SO
 from barsmith.sources.tables import read_table
 
-# Evaluation window of the scan-based jobs (UTC, half-open).
+# Time range of the bar scan (UTC, half-open).
 SCAN_START = "2024-01-02 14:30:00"
 SCAN_END = "2025-01-01 00:00:00"
 # Calendar range of the gap check.
@@ -382,15 +382,14 @@ def signal_funnel_job(spark, folder):
 
 def trade_ledger_job(spark, folder):
     """The evaluation's trades with the representative settings."""
-    return BT.trade_ledger(_staged_bars(spark, folder), _t(spark, folder, "ticker_sizes"),
-                           _annotations(spark, folder), _config(spark, folder))
+    return BT.time_ordered(BT.trade_ledger(_staged_bars(spark, folder), _t(spark, folder, "ticker_sizes"),
+                                           _annotations(spark, folder), _config(spark, folder)))
 
 
 def backtest_run_job(spark, folder):
-    """Whole evaluation over the scanned window: per-ticker P&L and a total row."""
-    scanned = materialize(_scanned(spark, folder), "bars")
+    """Whole evaluation over all bars: per-ticker P&L and a total row."""
     cfg = _config(spark, folder)
-    led = BT.trade_ledger(scanned, _t(spark, folder, "ticker_sizes"), _annotations(spark, folder), cfg)
+    led = BT.trade_ledger(_staged_bars(spark, folder), _t(spark, folder, "ticker_sizes"), _annotations(spark, folder), cfg)
     return BT.ticker_pnl(led, cfg)
 
 
@@ -402,7 +401,7 @@ def walk_forward_folds_job(spark, folder):
 def walk_forward_backtest_job(spark, folder):
     """P&L per fold (2 test sessions, 1 embargo) and ticker."""
     return BT.walk_forward(_staged_bars(spark, folder), 2, 1, _t(spark, folder, "ticker_sizes"),
-                           cfg=_config(spark, folder))
+                           _annotations(spark, folder), _config(spark, folder))
 
 
 # Settings compared by the sweep job.
@@ -422,11 +421,10 @@ def parameter_sweep_job(spark, folder):
 
 
 def trigger_proximity_job(spark, folder):
-    """Debug-chart data over the evaluation window: distances to triggers,
+    """Debug-chart data over all bars: distances to triggers,
     equity and trade markers per 1-minute bar."""
     from barsmith.plans.debug import trigger_proximity
-    scanned = materialize(_scanned(spark, folder), "bars")
-    return trigger_proximity(scanned, _t(spark, folder, "ticker_sizes"), _annotations(spark, folder),
+    return trigger_proximity(_staged_bars(spark, folder), _t(spark, folder, "ticker_sizes"), _annotations(spark, folder),
                              _config(spark, folder))
 
 
