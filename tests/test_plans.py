@@ -22,18 +22,13 @@ def test_scan_window_reaches_parquet(spark, folder):
 
 
 @pytest.mark.parametrize("name", ["triple_barrier_exits", "macd_5m", "rolling_volatility", "align_timeframes",
-                                  "session_vwap", "positions", "audit_fills", "equity_curve", "gate_by_annotation"])
+                                  "session_vwap", "pause_state", "positions", "audit_fills", "equity_curve", "gate_by_annotation"])
 def test_no_pairs_and_no_single_partition(spark, folder, name):
     p = plan(getattr(jobs, name + "_job")(spark, folder))
     assert "CartesianProduct" not in p and "NestedLoopJoin" not in p
     assert "SinglePartition" not in p
 
 
-def test_pause_lookup_broadcasts_small_history(spark, folder):
-    p = plan(jobs.pause_state_job(spark, folder))
-    assert "BroadcastNestedLoopJoin" in p and "BroadcastExchange" in p
-
-
 @pytest.mark.parametrize("name", ["latest_bars", "indicator_digest"])
 def test_top_k_limits_rows_before_the_shuffle(spark, folder, name):
     p = plan(getattr(jobs, name + "_job")(spark, folder))
