@@ -1,60 +1,47 @@
-"""Exact exponential moving averages for grouped pandas batches.
+"""Exponential moving averages for grouped pandas batches.
 
 The EMA is recursive, so no window frame expresses it.  These helpers run
 inside ``applyInPandas`` on one chunk of a key's series (see
-``barsmith.operators.series``).  They use the form ``e + a*(x - e)`` with the
-first value as seed, which keeps a constant series exactly constant.
+``barsmith.operators.series``).  The first value is the seed, missing values
+are skipped, and a constant series stays exactly constant.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 
 
-def ema_list(values, span: int, ranks, first_valid: int):
-    """EMA of ``values`` (NULLs skipped); NULL where rank < ``first_valid``."""
-    a = 2.0 / (span + 1)
-    e = None
-    out = []
-    for v, r in zip(values, ranks):
-        if v is None or v != v:
-            out.append(None)
-            continue
-        e = v if e is None else e + a * (v - e)
-        out.append(e if r >= first_valid else None)
-    return out
+def ema_values(values: pd.Series, span: int) -> pd.Series:
+    """EMA of ``values``; missing where they are."""
+    return values.ewm(span=span, adjust=False, ignore_na=True).mean().where(values.notna())
 
 
-def macd_lists(closes, ranks, fast: int, slow: int, signal: int):
+def macd_values(closes: pd.Series, ranks: pd.Series, fast: int, slow: int, signal: int) -> tuple[pd.Series, pd.Series]:
     """MACD line and signal line along one ordered series.
 
     ``macd`` is defined from rank ``max(fast, slow) - 1``; the signal EMA
     seeds on the first defined macd and is defined ``signal - 1`` ranks later.
     """
-    af, as_, ag = 2.0 / (fast + 1), 2.0 / (slow + 1), 2.0 / (signal + 1)
     start = max(fast, slow) - 1
-    sig_start = start + signal - 1
-    ef = es = sg = None
-    macd, sig = [], []
-    for v, r in zip(closes, ranks):
-        if v is None or v != v:
-            macd.append(None)
-            sig.append(None)
-            continue
-        if ef is None:
-            ef = es = v
-        else:
-            ef = ef + af * (v - ef)
-            es = es + as_ * (v - es)
-        if r >= start:
-            m = ef - es
-            sg = m if sg is None else sg + ag * (m - sg)
-            macd.append(m)
-            sig.append(sg if r >= sig_start else None)
-        else:
-            macd.append(None)
-            sig.append(None)
-    return macd, sig
+    macd = (ema_values(closes, fast) - ema_values(closes, slow)).where(ranks >= start)
+    return macd, ema_values(macd, signal).where(ranks >= start + signal - 1)
+
+
+def crossings(macd: np.ndarray, signal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows on which ``macd`` comes to lie above ``signal``, and below it."""
+    now, before = (macd[1:], signal[1:]), (macd[:-1], signal[:-1])
+    first = np.zeros(min(1, len(macd)), bool)
+    return (np.concatenate([first, (now[0] > now[1]) & (before[0] <= before[1])]),
+            np.concatenate([first, (now[0] < now[1]) & (before[0] >= before[1])]))
+
+
+def rising(values: np.ndarray, steps: int) -> np.ndarray:
+    """Rows whose last ``steps`` changes are all positive; a missing value is no rise."""
+    ups = np.concatenate([[0], np.cumsum(np.diff(values, prepend=np.nan) > 0)])
+    out = np.zeros(len(values), bool)
+    out[steps:] = ups[steps + 1:] - ups[1:-steps] == steps
+    return out
 
 
 def nullable(values) -> pd.Series:

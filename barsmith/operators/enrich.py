@@ -115,10 +115,15 @@ def annotate(requests: DataFrame, replies: DataFrame, call=None) -> tuple[DataFr
     source ``cache``; a miss is sent to ``call`` (``pandas.DataFrame`` of
     distinct ``key, model, prompt`` -> same rows plus ``body``) once per
     distinct key and gives ``live`` when readable; anything else is a
-    ``stub``.  New cache rows (live replies and stubs) are returned for the
-    caller to append.
+    ``stub``.  New cache rows (live replies and stubs) have the columns of
+    ``replies``, for the caller to append; later runs then find them.  Their
+    ``ticker`` and ``requested_at`` come from the requests where these have
+    such columns; otherwise the ticker is null and the time is now.
     """
-    req = requests.select("model", "prompt").distinct().withColumn("key", request_key())
+    ticker = F.min("ticker") if "ticker" in requests.columns else F.lit(None).cast("string")
+    asked = F.max("requested_at") if "requested_at" in requests.columns else F.current_timestamp()
+    req = (requests.groupBy("model", "prompt").agg(ticker.alias("ticker"), asked.alias("requested_at"))
+           .withColumn("key", request_key()))
     cache = cache_entries(replies).where(F.col("error").isNull()).select(
         F.col("reply_key").alias("key"), "sentiment", "risk_scale", "do_not_trade", "note",
         F.lit(True).alias("_hit"))
@@ -154,16 +159,16 @@ def annotate(requests: DataFrame, replies: DataFrame, call=None) -> tuple[DataFr
         F.when(ok, F.col("risk_scale")).otherwise(F.lit(STUB["risk_scale"])).cast("int").alias("risk_scale"),
         F.when(ok, F.col("do_not_trade")).otherwise(F.lit(STUB["do_not_trade"])).alias("do_not_trade"),
         F.when(ok, F.col("note")).otherwise(F.lit(STUB["note"])).alias("note"))
-    fresh = misses.select("model", "prompt", "key").join(resolved, "key")
+    fresh = misses.select("model", "prompt", "ticker", "requested_at", "key").join(resolved, "key")
     cols = ["model", "prompt", "key", "source", "sentiment", "risk_scale", "do_not_trade", "note"]
     annotations = found.select(*cols).unionByName(fresh.select(*cols))
     stub_body = F.to_json(F.struct(F.array(F.struct(F.struct(
         F.lit("assistant").alias("role"),
         F.to_json(F.struct("sentiment", "risk_scale", "do_not_trade", "note")).alias("content")
     ).alias("message"))).alias("choices")))
-    new_rows = fresh.select(F.col("key").alias("reply_key"), "model", "prompt",
-                            F.coalesce(F.when(F.col("source") == "live", F.col("body")), stub_body).alias("body"),
-                            "source")
+    body = F.coalesce(F.when(F.col("source") == "live", F.col("body")), stub_body)
+    new_rows = fresh.select(F.col("key").alias("reply_key"), "model", "ticker", "requested_at", "prompt",
+                            body.alias("body"))
     return annotations, new_rows
 
 

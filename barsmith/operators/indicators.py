@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsmith.functions.numeric import nan_to_null
-from barsmith.functions.recurrences import ema_list, macd_lists, nullable
+from barsmith.functions.recurrences import crossings, ema_values, macd_values, nullable, rising
 from barsmith.functions.time import NY, local_date
 from barsmith.operators.bars import resample_with_marks
 from barsmith.operators.series import (CHUNK, RN, drop_halo, ema_halo,
@@ -39,8 +39,7 @@ def ema(df: DataFrame, span: int = 12, col: str = "close", keys=("ticker",),
 
     def fn(pdf):
         pdf = pdf.sort_values(RN, kind="stable")
-        vals = [None if v != v else float(v) for v in pdf[col].tolist()]
-        pdf[out] = nullable(ema_list(vals, span, pdf[RN].tolist(), span - 1)).values
+        pdf[out] = nullable(ema_values(pdf[col].astype(float), span).where(pdf[RN] >= span - 1)).values
         return pdf
 
     r = s.groupBy(*keys, CHUNK).applyInPandas(fn, schema)
@@ -80,24 +79,11 @@ def indicator_series(df: DataFrame, keys=("ticker",), fast: int = 12, slow: int
 
     def fn(pdf):
         pdf = pdf.sort_values(RN, kind="stable")
-        vals = [None if v != v else float(v) for v in pdf["close"].tolist()]
-        ranks = pdf[RN].tolist()
-        m, g = macd_lists(vals, ranks, fast, slow, signal)
-        bull, bear, ok = [], [], []
-        for i in range(len(m)):
-            both = i > 0 and None not in (m[i], g[i], m[i - 1], g[i - 1])
-            bull.append(bool(both and m[i] > g[i] and m[i - 1] <= g[i - 1]))
-            bear.append(bool(both and m[i] < g[i] and m[i - 1] >= g[i - 1]))
-            if lookback <= 0 or ranks[i] < lookback:
-                ok.append(True)
-            else:
-                seg = [None if (m[j] is None or g[j] is None) else m[j] - g[j] for j in range(i - lookback, i + 1)]
-                ok.append(None not in seg and all(seg[j] > seg[j - 1] for j in range(1, len(seg))))
-        pdf["macd"] = nullable(m).values
-        pdf["macd_signal"] = nullable(g).values
-        pdf["bull"] = bull
-        pdf["bear"] = bear
-        pdf["_rise_ok"] = ok
+        ranks = pdf[RN]
+        macd, line = macd_values(pdf["close"].astype(float), ranks, fast, slow, signal)
+        pdf["macd"], pdf["macd_signal"] = nullable(macd).values, nullable(line).values
+        pdf["bull"], pdf["bear"] = crossings(macd.to_numpy(), line.to_numpy())
+        pdf["_rise_ok"] = True if lookback <= 0 else rising((macd - line).to_numpy(), lookback) | (ranks < lookback)
         return pdf
 
     s = s.groupBy(*keys, CHUNK).applyInPandas(fn, schema)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.time import NY, local_date
+from barsmith.operators.joins import asof_join
 from barsmith.operators.series import running, running_sum_min
 
 PER_SHARE = 0.005
@@ -149,6 +150,24 @@ def audit_fills(fills: DataFrame, starting_cash: float = STARTING_CASH) -> DataF
                     (F.col("qty_after") < 0).alias("oversell"))
 
 
+def slippage(fills: DataFrame, bars: DataFrame) -> DataFrame:
+    """What fills cost against the market, per ticker, in basis points of their market value.
+
+    A fill's market price is the close of the latest 1-minute bar of the same
+    New York date that had ended by then; fills without one count in
+    ``fills`` alone.  Paying more or receiving less than the market is
+    positive.
+    """
+    f = fills.select("ticker", local_date("ts").alias("session"), "ts", "side", "qty", "price")
+    b = bars.select("ticker", local_date("ts").alias("session"), (F.col("ts") + F.expr("INTERVAL 1 MINUTE")).alias("end"),
+                    F.col("close").alias("market"))
+    priced = asof_join(f, b, ["ticker", "session"], ["market"], "ts", "end")
+    cost = F.when(F.col("market").isNotNull(), signed_qty() * (F.col("price") - F.col("market")))
+    return priced.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("fills"), F.count("market").alias("priced"),
+        F.try_divide(10000 * F.sum(cost), F.sum(F.col("qty") * F.col("market"))).alias("slippage_bps"))
+
+
 def normalize_positions(snapshots: DataFrame) -> DataFrame:
     """Plain upper-case ticker and one usable price per snapshot row."""
     # Snapshot sources differ in which price columns they carry.

@@ -479,6 +479,11 @@ def audit_fills_job(spark, folder):
     return L.audit_fills(_fills(spark, folder), 2000.0)
 
 
+def measure_slippage_job(spark, folder):
+    """Cost of each ticker's fills against the last 1-minute close before them."""
+    return L.slippage(_fills(spark, folder), _bars(spark, folder))
+
+
 def order_outcomes_job(spark, folder):
     """Filled / failed / unresolved per order within 20 seconds."""
     return L.order_outcomes(_t(spark, folder, "order_history"), _t(spark, folder, "order_status_log"), 20)
@@ -559,6 +564,11 @@ def filter_logs_job(spark, folder):
     return SL.filter_logs(_t(spark, folder, "bot_log"), ["INFO", "ERROR", "CRITICAL"])
 
 
+def log_incidents_job(spark, folder):
+    """Errors of the bot logs with the traceback lines that follow them."""
+    return SL.log_incidents(_t(spark, folder, "bot_log"))
+
+
 def pause_state_job(spark, folder):
     """Pause switch in force at every bar."""
     return J.pause_state(_bars(spark, folder), _t(spark, folder, "pause_flags"))

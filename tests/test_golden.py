@@ -353,6 +353,41 @@ def test_annotate_calls_model_once_per_key(spark):
     assert got == {"p1": ("live", 0.5), "p2": ("live", 0.5)}
     assert new_rows.count() == 2 and ann.count() == 2
     assert calls.value == 2
+    again, none = E.annotate(req, cache.unionByName(new_rows), model)
+    assert {(r["source"], r["sentiment"]) for r in again.collect()} == {("cache", 0.5)}
+    assert none.count() == 0 and calls.value == 2
+
+
+def test_stubs_are_remembered(spark):
+    # Prompt made up for the test; no model is attached.
+    req = spark.createDataFrame([("m", "p", "A", m(3))], "model string, prompt string, ticker string, requested_at timestamp")
+    cache = spark.createDataFrame([], "reply_key string, model string, ticker string, requested_at timestamp, "
+                                      "prompt string, body string")
+    _, rows = E.annotate(req, cache)
+    stored = rows.first()
+    assert (stored["ticker"], stored["requested_at"]) == ("A", m(3))
+    found = E.annotate(req, cache.unionByName(rows))[0].first()
+    assert (found["source"], found["risk_scale"], found["do_not_trade"]) == ("cache", 3, False)
+
+
+def test_log_incidents_across_blocks(spark):
+    # Log lines made up for the test.
+    from barsmith.sources.logs import log_incidents
+    text = ["lost", "2024-01-02 09:30:05,120 - ERROR - no reply", "Traceback", "", "  ValueError", "2024-13-02 09:30:05,120 - "
+            "CRITICAL - a - b", "2024-01-02 09:31:00,000 - INFO - no ERROR", "quiet"]
+    lines = spark.createDataFrame([("a", k + 1, t) for k, t in enumerate(text)], "log_file string, line_no long, value string")
+    got = sorted(tuple(r) for r in log_incidents(lines, block_lines=2).collect())
+    assert got == [("a", 2, dt.datetime(2024, 1, 2, 9, 30, 5, 120000), "ERROR", "no reply", 3, "Traceback\n\n  ValueError"),
+                   ("a", 6, None, "CRITICAL", "a - b", 0, "")]
+
+
+def test_slippage(spark):
+    bars = flat(spark, [10.0, 11.0], ticker="A")
+    fills = spark.createDataFrame([(1, 1, m(1), "A", "BUY", 1, 10.1), (1, 2, m(2), "A", "SELL", 1, 11.1),
+                                   (1, 3, m(0), "A", "BUY", 5, 99.0), (1, 4, m(9), "B", "BUY", 5, 9.0)], FILLS)
+    got = {r["ticker"]: r for r in L.slippage(fills, bars).collect()}
+    assert (got["A"]["fills"], got["A"]["priced"]) == (3, 2) and got["A"]["slippage_bps"] == pytest.approx(0, abs=1e-9)
+    assert (got["B"]["priced"], got["B"]["slippage_bps"]) == (0, None)
 
 
 def test_read_and_filter_logs(spark, tmp_path):
