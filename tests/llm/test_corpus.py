@@ -147,6 +147,27 @@ def test_quality_counts_equal_plain_python(spark):
             len(repeated))
 
 
+def test_small_languages_are_kept(spark):
+    """Clean texts of a language with 1 % of the words, and of one with a single document in a script of its own.
+
+    The texts are made up: each language has a few frequent words among many rare ones.
+    """
+    random = np.random.default_rng(5)
+
+    def text(frequent, letters, n):
+        rare = ["".join(w) for w in random.choice(list(letters), (n, 7))]
+        return " ".join(np.where(random.random(n) < 0.6, rare, random.choice(frequent, n)))
+
+    docs = [(i, text("the of and to in".split(), "abcdefgh", 2000), "en") for i in range(400)]
+    docs += [(1000 + i, text("og det er til som".split(), "klmnoprs", 400), "da") for i in range(20)]
+    docs += [(2000, text("של את על".split(), "אבגדהוזח", 400), "he")]
+    docs += [(3000, text("the of and to in".split(), "abcdefgh", 400), "da"), (3001, "| 12 # 7 % " * 40, "he"),
+             (3002, text(["zz"], "tuvwxyz", 400), "da")]
+    prepare(spark)
+    got = {r.doc_id: r.kept for r in quality_verdicts(spark.createDataFrame(docs, "doc_id long, text string, lang string")).collect()}
+    assert [i for i, kept in got.items() if not kept] == [3001, 3002]
+
+
 def test_pieces_have_the_best_score_and_decode_exactly(spark):
     vocabulary = small_vocabulary()
     texts = ["abcabc", "aab  abc", "wo word é▁", "ü" * 60 + "ab" * 40, "abc" * 30]
