@@ -28,7 +28,7 @@ WORDS = {
             "imbecile vermin dumm abschaum ekelhaft versager trottel imbécile ordure minable crétin connard "
             "imbécil estúpido basura asqueroso escoria",
     THREAT: "kill hurt destroy strangle töten umbringen tuer frapper matar golpear",
-    TARGET: "you your yourself du dich ihr euch tu toi vous tú usted ustedes",
+    TARGET: "you your yourself du dich ihr euch tu te t toi vous tú ti usted ustedes",
     NEGATION: "not never nobody nicht kein keine nie pas jamais nunca jamás",
     REPORT: "said says wrote quoted called sagte schrieb zitierte dit écrit cité dijo escribió citó",
 }
@@ -54,14 +54,19 @@ def scope_transducer() -> dict:
 
 
 def clause_transducer() -> dict:
-    """(state, scoped symbol) to (state, kind of attack); the state holds whether a person is addressed."""
+    """(state, scoped symbol) to (state, kind of attack).
+
+    State 1 means that a person is addressed.  From 2 on, a threat waits for
+    the person it is aimed at; the state keeps the threat's scope.
+    """
     steps = {}
     for scope in range(len(SCOPES)):
-        for aimed in (0, 1):
-            steps[aimed, (TARGET, scope)] = 1, None
-            steps[aimed, (INSULT, scope)] = aimed, scope * len(KINDS) + aimed
-            steps[aimed, (THREAT, scope)] = aimed, scope * len(KINDS) + 2 if aimed else None
-            steps[aimed, (CLAUSE_END, scope)] = 0, None
+        for state in range(2 + len(SCOPES)):
+            aimed = int(state == 1)
+            steps[state, (TARGET, scope)] = 1, (state - 2) * len(KINDS) + 2 if state > 1 else None
+            steps[state, (INSULT, scope)] = state, scope * len(KINDS) + aimed
+            steps[state, (THREAT, scope)] = (1, scope * len(KINDS) + 2) if aimed else (2 + scope, None)
+            steps[state, (CLAUSE_END, scope)] = 0, None
     return steps
 
 
@@ -122,7 +127,9 @@ def attacks(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
         words = hasher.hashes(data, begins, stops)
         at = np.flatnonzero(likely[(words & np.uint64(0xFFFF)).astype(np.int64)])
         place = np.minimum(np.searchsorted(model.hashes, words[at]), len(model.hashes) - 1)
-        known = model.hashes[place] == words[at]
+        # A single letter is a word only where an apostrophe follows: the French t', not the end of "don't".
+        elided = data[np.minimum(stops[at], len(data) - 1)] == ord("'")
+        known = (model.hashes[place] == words[at]) & ((stops[at] - begins[at] > 1) | elided)
         at, place = at[known], place[known]
         attacking = at[model.symbols[place] <= THREAT]
         if not len(attacking):

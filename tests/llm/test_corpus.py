@@ -21,8 +21,8 @@ from barsmith.llm.pieces import Vocabulary, decode_documents, encode_documents,
 from barsmith.llm.quality_model import quality_of_documents
 from barsmith.llm.quality_rules import quality_verdicts
 from barsmith.llm.sharding import assign_shards
-from barsmith.llm.toxicity import (CLAUSE_END, INSULT, NEGATION, TARGET, clause_transducer, compose, scope_transducer,
-                                   toxicity_of_documents)
+from barsmith.llm.toxicity import (CLAUSE_END, INSULT, NEGATION, PRIOR, TARGET, ToxicityModel, attacks, clause_transducer,
+                                   compose, lexicon, scope_transducer, toxicity_of_documents)
 from barsmith.llm.words import WordHasher, text_blocks
 from barsmith.session import prepare
 
@@ -222,6 +222,16 @@ def test_clause_grammar():
     assert found == [0, 1, 3, 0]
 
 
+def test_threats_before_and_after_the_person():
+    """A threat counts wherever its clause names the person; the sentences are made up for the test."""
+    aimed = ["I will kill you", "you I will kill", "ich werde dich töten", "umbringen werde ich dich", "je vais te tuer",
+             "je vais tuer vous tous", "je vais t'attraper et frapper", "te voy a matar", "voy a matar a usted"]
+    others = ["they kill time", "to kill time, you wait", "don't kill it", "T cells kill viruses"]
+    found = attacks(pa.array([*aimed, *others, "I will not kill you"]), ToxicityModel(*lexicon({}), 5 * PRIOR, -3.0))
+    assert found[:, 2].tolist() == [1] * len(aimed) + [0] * (len(others) + 1)
+    assert found[-1].tolist() == [0, 0, 0, 0, 0, 1, 0, 0, 0]
+
+
 def test_held_out_accuracy(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     docs, known = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
