@@ -2,8 +2,8 @@
 
 Token counts of all (source, language, topic) cells are raked: scaled to the
 target of each source, then of each language, then of each topic, until all
-agree.  A cell's weight over the largest one is the probability with which its
-documents are drawn, so the sample's expected shares are the targets.
+agree.  A cell's weight is the number of copies expected of its documents, so
+the sample's expected shares are the targets and its size is the corpus's.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ TOPIC_SAMPLE = 3000
 GROUPS = 200
 #: Default targets are token shares to this power: large groups shrink, small ones grow.
 TEMPER = 0.7
-#: A cell's weight over the mean at most, so that a rare combination cannot shrink the whole sample.
-LARGEST = 2.5
 MARGINS = ("source", "lang", "topic")
 
 
@@ -44,9 +42,8 @@ def with_topics(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
 def rake(mass: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray], passes: int = 500) -> np.ndarray:
     """Weight of each cell so that the weighted ``mass`` has the ``targets`` shares in every margin.
 
-    ``groups`` numbers each cell's value in each margin.  Weights stay within
-    ``LARGEST`` times their mean; where that or empty cells rule out some
-    target, the last pass's compromise is returned.
+    ``groups`` numbers each cell's value in each margin.  Where empty cells
+    rule out some target, the last pass's compromise is returned.
     """
     weights = np.ones(len(mass))
     for _ in range(passes):
@@ -56,19 +53,21 @@ def rake(mass: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray],
             step = np.where(now > 0, target * (weights * mass).sum() / np.maximum(now, 1e-300), 1)
             worst = max(worst, np.abs(step - 1).max(initial=0))
             weights *= step[group]
-        weights = np.minimum(weights, LARGEST * (weights * mass).sum() / max(mass.sum(), 1))
         if worst < 1e-9:
             break
     return weights
 
 
 def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, seed: int = 0) -> DataFrame:
-    """Sampling weight, probability and draw of every row of ``docs (doc_id, text, source, lang)``.
+    """Sampling weight and drawn copies of every row of ``docs (doc_id, text, source, lang)``.
 
     ``targets`` maps ``source``, ``lang`` or ``topic`` to the token share of
     each value; values not named share what is left.  A margin without targets
     gets its own token shares to the power ``TEMPER``.  Returns ``doc_id,
-    text_key, source, lang, topic, tokens, weight, probability, selected``.
+    text_key, source, lang, topic, tokens, weight, probability, copies,
+    selected``.  ``copies`` is ``weight`` rounded up or down at random: rare
+    documents repeat so that others need not be dropped for them.  A document
+    is ``selected``, with ``probability``, if it has a copy.
 
     The draw depends on the id, the text and ``seed`` alone, so it repeats
     exactly, and repeated rows are drawn alike.  Null names form a group of
@@ -99,12 +98,12 @@ def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] |
         groups.append(group)
         wanted.append(target / max(target.sum(), 1e-300))
     cells["weight"] = rake(mass, groups, wanted)
-    cells["probability"] = cells["weight"] / cells["weight"][mass > 0].max() if (mass > 0).any() else 1.0
-    cells["probability"] = cells["probability"].clip(upper=1.0)
     table = docs.sparkSession.createDataFrame(
-        [tuple(None if v != v else v for v in r) for r in cells[[*keys, "weight", "probability"]].itertuples(index=False)],
-        "source_cell string, lang_cell string, topic_cell string, weight double, probability double")
+        [tuple(None if v != v else v for v in r) for r in cells[[*keys, "weight"]].itertuples(index=False)],
+        "source_cell string, lang_cell string, topic_cell string, weight double")
     same = [F.col(f"{m}_group").eqNullSafe(F.col(f"{m}_cell")) for m in MARGINS]
     draw = F.pmod(F.xxhash64("doc_id", "text_key", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    return (rows.join(F.broadcast(table), same).select(
-        "doc_id", "text_key", *MARGINS, "tokens", "weight", "probability", (draw < F.col("probability")).alias("selected")))
+    copies = F.floor(F.col("weight") + draw)
+    return rows.join(F.broadcast(table), same).select(
+        "doc_id", "text_key", *MARGINS, "tokens", "weight", F.least("weight", F.lit(1.0)).alias("probability"),
+        copies.alias("copies"), (copies > 0).alias("selected"))

@@ -49,9 +49,12 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The sample drawn for the target shares of sources, languages and topics."""
+    """The sample drawn for the target shares of sources, languages and topics, with a row for each copy."""
     prepare(spark)
-    return _decided(docs, mix_documents(docs).where("selected"))
+    drawn = (mix_documents(docs).where("selected").groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_key"))
+             .agg(F.max("copies").cast("int").alias("_copies")))
+    rows = docs.join(drawn, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_key")))
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

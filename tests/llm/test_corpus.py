@@ -213,6 +213,19 @@ def test_raking_meets_all_targets():
         assert np.allclose(np.bincount(group, weighted) / weighted.sum(), target)
 
 
+def mixed(spark, sizes, targets=None):
+    """Mixture of made-up documents, ``sizes`` of them from each source."""
+    prepare(spark)
+    rows = [(1000 * k + i, "one two three", f"s{k}", "en") for k, n in enumerate(sizes) for i in range(n)]
+    return mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"), targets).toPandas()
+
+
+def test_rare_sources_reach_their_target(spark):
+    got = mixed(spark, [900, 100], {"source": {"s0": 0.5, "s1": 0.5}})
+    assert np.allclose(got.groupby("source").weight.sum(), [500, 500])
+    assert np.allclose(got.groupby("source").copies.sum(), [500, 500], atol=60)
+
+
 def test_clause_grammar():
     """An insult counts by its clause: aimed, negated, or neither after the clause ends."""
     steps, state, found = compose(scope_transducer(), clause_transducer()), (0, 0), []
