@@ -226,6 +226,12 @@ def test_rare_sources_reach_their_target(spark):
     assert np.allclose(got.groupby("source").copies.sum(), [500, 500], atol=60)
 
 
+def test_each_of_many_sources_has_a_target(spark):
+    got = mixed(spark, [2] * 300 + [20])
+    sums = got.groupby("source").weight.sum()
+    assert np.allclose(sums.drop("s300"), sums["s0"]) and np.isclose(sums["s300"] / sums["s0"], 10 ** 0.7)
+
+
 def test_clause_grammar():
     """An insult counts by its clause: aimed, negated, or neither after the clause ends."""
     steps, state, found = compose(scope_transducer(), clause_transducer()), (0, 0), []
