@@ -504,15 +504,19 @@ def daily_order_activity_job(spark, folder):
     return L.daily_order_activity(_t(spark, folder, "order_history"))
 
 
+def accounts(spark, folder):
+    """Every account with orders, a balance or holdings."""
+    orders, cash, held = (_t(spark, folder, t).select("account_id")
+                          for t in ("order_history", "cash_snapshots", "position_snapshots"))
+    return orders.union(cash).union(held).distinct()
+
+
 def order_intents_job(spark, folder):
-    """Live signals of the account placing the most orders, checked against
-    its balance and holdings snapshots."""
-    h = _t(spark, folder, "order_history")
-    acct = h.groupBy("account_id").agg(F.count(F.lit(1)).alias("n")).agg(
-        F.max_by("account_id", F.struct("n", F.col("account_id")))).first()[0]
+    """Live signals for every account, checked against its balance and
+    holdings snapshots."""
     sig = LV.confirmed_signals(_staged_bars(spark, folder))
     return LV.order_intents(sig, _t(spark, folder, "cash_snapshots"), _t(spark, folder, "position_snapshots"),
-                            acct, 1)
+                            accounts(spark, folder), 1)
 
 
 # ---------------------------------------------------------- annotation

@@ -119,20 +119,23 @@ def confirmed_signals(bars: DataFrame, interval="5 minutes", fast: int = 12, slo
     return out.select("ticker", "ts", "session", "side", "price", "macd", "macd_signal", "vwap", "sma")
 
 
-def order_intents(signals: DataFrame, cash: DataFrame, snapshots: DataFrame, account_id: int,
+def order_intents(signals: DataFrame, cash: DataFrame, snapshots: DataFrame, accounts: DataFrame | int,
                   qty: int = 1, tz: str = NY) -> DataFrame:
-    """Check each signal of one account against its latest balance and
-    holdings snapshot at or before the signal.
+    """Check each signal for each of ``accounts (account_id)``, or for one id,
+    against the account's latest balance and holdings snapshot at or before
+    the signal.
 
     BUY needs ``cash > qty * price`` (strict); SELL needs ``qty <= held``.
     Orders are MARKET in regular hours and limit (NORMAL) at the signal
     price otherwise; the code is ``US.<ticker>``.
     """
-    s = signals.withColumn("account_id", F.lit(account_id).cast("long")).withColumn(
-        "qty", F.lit(int(qty)).cast("long"))
-    c = cash.where(F.col("account_id") == account_id).select("account_id", "snapshot_ts", "cash")
+    if isinstance(accounts, int):
+        accounts = signals.sparkSession.range(accounts, accounts + 1).withColumnRenamed("id", "account_id")
+    ids = F.broadcast(accounts.select(F.col("account_id").cast("long")).where("account_id IS NOT NULL").distinct())
+    s = signals.crossJoin(ids).withColumn("qty", F.lit(int(qty)).cast("long"))
+    c = cash.join(ids, "account_id", "left_semi").select("account_id", "snapshot_ts", "cash")
     s = asof_join(s, c, ["account_id"], ["cash"], "ts", "snapshot_ts", right_order=["cash"])
-    snaps = snapshots.where(F.col("account_id") == account_id)
+    snaps = snapshots.join(ids, "account_id", "left_semi")
     times = snaps.select("account_id", F.col("snapshot_ts").alias("_st")).distinct()
     s = asof_join(s, times, ["account_id"], ["_st"], "ts", "_st")
     held = (normalize_positions(snaps).groupBy("account_id", F.col("snapshot_ts").alias("_st"), "ticker")

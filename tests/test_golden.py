@@ -174,6 +174,9 @@ def test_audit_and_intents(spark):
                                       "last_price double, nominal_price double, market_val double")
     r = LV.order_intents(sig, cash, snaps, 1, qty=2).first()
     assert r["accepted"] is False and r["order_type"] == "MARKET" and r["code"] == "US.A"
+    cash = cash.union(spark.createDataFrame([(2, m(-60), 201.0), (3, m(60), 900.0)], cash.schema))
+    every = LV.order_intents(sig, cash, snaps, cash.select("account_id"), qty=2).collect()
+    assert sorted((r.account_id, r.accepted) for r in every) == [(1, False), (2, True), (3, False)]
 
 
 def test_walk_forward_folds(spark):
