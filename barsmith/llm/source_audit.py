@@ -22,7 +22,7 @@ UNIT = 1_000_000_000
 #: Words of a language that one tree holds on average.
 COLUMNS = 1 << 14
 #: Bytes of text whose words are counted together.
-BLOCK = 1 << 22
+BLOCK = 1 << 24
 #: Pairs of quadrants that a walk looks at together.
 FRONTIER = 1 << 17
 
@@ -164,9 +164,11 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200) -> D
     counts = materialize(rows.mapInArrow(_count_terms, "lang string, source string, term string, n long, docs long")
                          .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "terms")
     everywhere = Window.partitionBy("lang", "term")
-    cells = (counts.where("term != ''").withColumn("docs", F.sum("docs").over(everywhere)).where(F.col("docs") >= least_docs)
-             .select("lang", "source", "term", "n", F.sum("n").over(everywhere).alias("lang_n"),
-                     (F.row_number().over(everywhere.orderBy("source")) == 1).cast("long").alias("first")))
+    cells = (counts.where("term != ''")
+             .select("lang", "source", "term", "n", F.sum("docs").over(everywhere).alias("docs"),
+                     F.sum("n").over(everywhere).alias("lang_n"),
+                     (F.col("source") == F.min("source").over(everywhere)).cast("long").alias("first"))
+             .where(F.col("docs") >= least_docs).drop("docs"))
     cells = materialize(cells, "cells")
     langs = cells.groupBy("lang").agg(F.sum("n").alias("lang_words"), F.sum("first").alias("terms"))
     groups = (counts.where("term = ''").select("lang", "source")
