@@ -25,6 +25,7 @@ from barsmith.session import materialize, prepare, shared_dir
 from barsmith.sources import bars as SB
 from barsmith.sources import logs as SL
 from barsmith.sources import orders as SO
+from barsmith.sources.store import read_stored
 from barsmith.sources.tables import read_table
 
 # Time range of the bar scan (UTC, half-open).
@@ -40,22 +41,34 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def _store(spark) -> str | None:
+    """The bar store that :func:`barsmith.plans.nightly.update_store` maintains, if the session names one."""
+    return spark.conf.get("spark.barsmith.store", None)
+
+
 def _bars(spark, folder) -> DataFrame:
+    """Clean bars: the stored ones, or those of the raw delivery in a session without a store."""
+    if _store(spark):
+        return read_stored(prepare(spark), _store(spark), "bars").drop("date")
     return SB.clean_bars(_t(spark, folder, "minute_bars"))
 
 
 def _scanned(spark, folder) -> DataFrame:
     """Clean working bars of all tickers (requested in lower case) in the
     evaluation window; the window is also pushed to the raw scan."""
+    if _store(spark):
+        b = read_stored(prepare(spark), _store(spark), "bars")
+        return SB.scan_bars(b, _request_tickers(b), SCAN_START, SCAN_END)
     raw = SB.raw_in_range(_t(spark, folder, "minute_bars"), SCAN_START, SCAN_END)
     b = SB.clean_bars(raw)
     return SB.scan_bars(b, _request_tickers(b), SCAN_START, SCAN_END)
 
 
 def _staged_bars(spark, folder) -> DataFrame:
-    """Clean bars written once to the shared folder, for jobs that read them
-    several times."""
-    return materialize(_bars(spark, folder), "bars")
+    """Clean bars for jobs that read them several times: the stored ones, or
+    a copy written once to the shared folder."""
+    bars = _bars(spark, folder)
+    return bars if _store(spark) else materialize(bars, "bars")
 
 
 def _work_bars(spark, folder) -> DataFrame:
@@ -451,7 +464,7 @@ def pnl_summary_job(spark, folder):
 
 def close_open_positions_job(spark, folder):
     """FLAT close of every remaining long at the ticker's last close."""
-    return L.close_open_positions(_fills(spark, folder), _staged_bars(spark, folder))
+    return L.close_open_positions(_fills(spark, folder), _bars(spark, folder))
 
 
 def equity_curve_job(spark, folder):
@@ -460,7 +473,7 @@ def equity_curve_job(spark, folder):
     top = f.groupBy("account_id").agg(F.count(F.lit(1)).alias("n")).agg(
         F.max_by("account_id", F.struct("n", F.col("account_id")))).first()[0]
     one = f.where(F.col("account_id") == F.lit(top))
-    return L.equity_curve(_staged_bars(spark, folder), one, 2000.0).select("ticker", "ts", "position", "cash", "equity")
+    return L.equity_curve(_bars(spark, folder), one, 2000.0).select("ticker", "ts", "position", "cash", "equity")
 
 
 def positions_job(spark, folder):
@@ -471,7 +484,7 @@ def positions_job(spark, folder):
 def account_valuation_job(spark, folder):
     """Cash plus holdings at the latest close per account."""
     return L.account_valuation(L.positions(_fills(spark, folder)), _t(spark, folder, "cash_snapshots"),
-                               _staged_bars(spark, folder))
+                               _bars(spark, folder))
 
 
 def audit_fills_job(spark, folder):
