@@ -47,3 +47,35 @@ def rising(values: np.ndarray, steps: int) -> np.ndarray:
 def nullable(values) -> pd.Series:
     """A float column whose missing values travel to Spark as NULL, not NaN."""
     return pd.Series(pd.array(values, dtype="Float64"))
+
+
+class AffineScan:
+    """Composes steps ``v -> factor * v + add`` along runs of rows, batch after batch.
+
+    For each row, :meth:`before` gives the one step that stands for all earlier
+    rows of its run; a run may go on in the next batch.  The composition doubles
+    its reach each time, so no row is visited by Python.
+    """
+
+    def __init__(self):
+        self.run, self.last = None, (1.0, 0.0)
+
+    def before(self, runs: np.ndarray, factor: np.ndarray, add: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        n = len(runs)
+        if not n:
+            return factor, add
+        starts = np.append(runs[0] != self.run, runs[1:] != runs[:-1])
+        # Row i takes the step of the row before it, or none where its run starts.
+        earlier = self.last if not starts[0] else (1.0, 0.0)
+        f = np.where(starts, 1.0, np.append(earlier[0], factor[:-1]))
+        a = np.where(starts, 0.0, np.append(earlier[1], add[:-1]))
+        whole, reach = starts.copy(), 1
+        whole[0] = True
+        while reach < n and not whole.all():
+            open_ = np.flatnonzero(~whole[reach:]) + reach
+            f_open, a_open = f[open_] * f[open_ - reach], f[open_] * a[open_ - reach] + a[open_]
+            done = whole[open_ - reach]
+            f[open_], a[open_], whole[open_] = f_open, a_open, done
+            reach *= 2
+        self.run, self.last = runs[-1], (factor[-1] * f[-1], factor[-1] * a[-1] + add[-1])
+        return f, a

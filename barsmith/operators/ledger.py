@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.time import NY, local_date
 from barsmith.operators.joins import asof_join
-from barsmith.operators.series import running, running_sum_min
+from barsmith.operators.series import affine_scan, previous, running, running_sum_min
 
 PER_SHARE = 0.005
 BPS = 1.0
@@ -138,6 +138,30 @@ def positions(fills: DataFrame, keys=("account_id",)) -> DataFrame:
                     F.col("_end.price").alias("last_price"))
 
 
+def realized_gains(fills: DataFrame, keys=("account_id",)) -> DataFrame:
+    """Gain or loss of every sale against the moving average cost of the shares it sells.
+
+    One row for each SELL: ``sold`` shares had a known purchase, ``unmatched``
+    had none and gain nothing.  ``avg_cost`` is the average before the sale, NULL
+    with no shares held.  Fees are left out.  The average is as in
+    :func:`positions`: each buy moves it part of the way to its price, a sale
+    leaves it, and selling out starts anew.  Fills that share time and number are
+    taken buys first, then by quantity and price.
+    """
+    pk, order = [*keys, "ticker"], ["seq", "side", "qty", "price"]
+    f = running_sum_min(fills.withColumn("_d", signed_qty().cast("long")), pk, "_d", "_S", "_M", tiebreak=order)
+    f = f.withColumn("_held", F.col("_S") - F.least(F.lit(0), F.col("_M")))
+    f = previous(f, pk, "_held", "_before", tiebreak=order).withColumn("_before", F.coalesce("_before", F.lit(0)))
+    left = F.when(F.col("_held") <= 0, F.lit(0.0)).when(F.col("_d") > 0, F.col("_before") / F.col("_held")).otherwise(F.lit(1.0))
+    paid = F.when((F.col("_d") > 0) & (F.col("_held") > 0), F.col("_d") * F.col("price") / F.col("_held")).otherwise(F.lit(0.0))
+    f = affine_scan(f.withColumn("_left", left).withColumn("_paid", paid), pk, "_left", "_paid", "_avg", tiebreak=order)
+    sold = F.least("qty", "_before")
+    return f.where(F.col("_d") <= 0).select(
+        "seq", *keys, "ticker", "ts", sold.cast("long").alias("sold"), (F.col("qty") - sold).cast("long").alias("unmatched"),
+        F.when(F.col("_before") > 0, F.col("_avg")).alias("avg_cost"),
+        F.when(sold > 0, sold * (F.col("price") - F.col("_avg"))).otherwise(F.lit(0.0)).alias("gain"))
+
+
 def audit_fills(fills: DataFrame, starting_cash: float = STARTING_CASH) -> DataFrame:
     """Running cash per account and quantity per (account, ticker), with
     overdraft and oversell flags (fees ignored)."""

@@ -14,9 +14,12 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from barsmith.functions.recurrences import AffineScan
 from barsmith.functions.time import DAY_MICROS
 
 CHUNK_ROWS = 1 << 16
@@ -189,3 +192,39 @@ def running_sum_min(df: DataFrame, keys: list[str], col: str, sum_out: str, min_
     m = F.col("_cs") + F.col("_lm")
     d = d.withColumn(sum_out, s).withColumn(min_out, F.when(F.col("_cm").isNull(), m).otherwise(F.least(m, F.col("_cm"))))
     return d.drop("_ls", "_lm", "_cs", "_cm", blk)
+
+
+def _steps_before(df: DataFrame, run: list[str], order: list[str], factor: str, add: str) -> DataFrame:
+    """Add ``_f`` and ``_a``: all earlier rows of the row's ``run`` as one step.
+
+    Runs lie whole in a partition, sorted, and pass through in batches.
+    """
+    d = df.withColumn("_run", F.xxhash64(*run)).repartition(*run).sortWithinPartitions(*run, *order)
+
+    def scan(batches):
+        state = AffineScan()
+        for batch in batches:
+            runs, f, a = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("_run", factor, add))
+            f, a = state.before(runs, f, a)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(f), pa.array(a)], [*batch.schema.names, "_f", "_a"])
+
+    schema = T.StructType([*d.schema.fields, T.StructField("_f", T.DoubleType()), T.StructField("_a", T.DoubleType())])
+    return d.mapInArrow(scan, schema).drop("_run")
+
+
+def affine_scan(df: DataFrame, keys: list[str], factor: str, add: str, out: str, ts: str = "ts", tiebreak=(),
+                block_micros: int = DAY_MICROS) -> DataFrame:
+    """``out``: the value of ``v -> factor * v + add`` before each row, from 0 at a key's first row.
+
+    Steps compose to steps, so each (key, block) is reduced to one, and the value
+    at its start comes from the small table of blocks.  A task holds no more than
+    a batch of rows.  ``factor`` and ``add`` are double columns without nulls.
+    """
+    keys, order = list(keys), [ts, *tiebreak]
+    d = df.withColumn("_blk", F.floor(F.unix_micros(F.col(ts)) / block_micros))
+    d = _steps_before(d, [*keys, "_blk"], order, factor, add)
+    whole = F.struct((F.col(factor) * F.col("_f")).alias("bf"), (F.col(factor) * F.col("_a") + F.col(add)).alias("ba"))
+    blocks = d.groupBy(*keys, "_blk").agg(F.max_by(whole, F.struct(*order)).alias("_t")).select(*keys, "_blk", "_t.*")
+    starts = _steps_before(blocks, keys, ["_blk"], "bf", "ba").select(*keys, "_blk", F.col("_a").alias("_v"))
+    return (d.join(starts, [*keys, "_blk"]).withColumn(out, F.col("_f") * F.col("_v") + F.col("_a"))
+            .drop("_blk", "_f", "_a", "_v"))

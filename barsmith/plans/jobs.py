@@ -487,6 +487,11 @@ def account_valuation_job(spark, folder):
                                _bars(spark, folder))
 
 
+def realized_gains_job(spark, folder):
+    """Gain of every sale against the moving average cost of its shares."""
+    return L.realized_gains(_fills(spark, folder))
+
+
 def audit_fills_job(spark, folder):
     """Running cash and holdings with overdraft and oversell flags."""
     return L.audit_fills(_fills(spark, folder), 2000.0)
