@@ -6,7 +6,8 @@ Python's own ``ast`` parser reads it (the grammar is a subset of Python's);
 the tree is checked against the allowed node kinds and names, then rendered
 as a Spark SQL expression with NULL-safe semantics:
 
-* ``**`` becomes ``pow`` (NaN and division-like poles become NULL),
+* ``**`` becomes ``pow`` (NULL where it is infinite or not a number),
+* numbers beyond the range of a double are infinite,
 * chained comparisons become ``AND`` chains,
 * ``/`` becomes ``try_divide`` (division by zero gives NULL),
 * a NULL input, quotient or power anywhere makes the whole condition false,
@@ -16,6 +17,7 @@ as a Spark SQL expression with NULL-safe semantics:
 from __future__ import annotations
 
 import ast
+import math
 import re
 
 # The rule inputs a condition may name (case-sensitive).
@@ -26,8 +28,9 @@ _CMP = {ast.Lt: "<", ast.LtE: "<=", ast.Gt: ">", ast.GtE: ">=", ast.Eq: "=", ast
 _BIN = {ast.Add: "+", ast.Sub: "-", ast.Mult: "*"}
 
 
-# Python text outside the grammar: comments, and numbers in base 2, 8 or 16 or with underscores.
-_FOREIGN = re.compile(r"#|(?<!\w)(0[xob]|\.?\d[\w.]*_)", re.IGNORECASE)
+# What a condition is written in: plain decimal numbers, names, operators and spaces.
+_TOKEN = re.compile(r"(?P<number>(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)(?![\w.])|(?P<name>[^\W\d]\w*)"
+                    r"|\*\*|[<>=!]=|[-+*/<>()]|\s+")
 
 
 class _Reject(Exception):
@@ -61,29 +64,34 @@ def _shape(node) -> None:
     raise _Reject(type(node).__name__)
 
 
-def _names(tree) -> set[str]:
-    out = set()
-    for n in ast.walk(tree):
-        if isinstance(n, ast.Name):
-            out.add(n.id)
-        elif isinstance(n, ast.Constant) and (n.value is None or type(n.value) is bool):
-            out.add(repr(n.value))
-    return out
+def _names(text: str) -> set[str] | None:
+    """The names in a condition as they are written, or None if it holds anything that the grammar lacks.
+
+    The parser reads more than the grammar allows, such as ``0j``, and takes
+    full-width letters for plain ones; so the text is checked by itself.
+    """
+    names, at = set(), 0
+    while at < len(text):
+        token = _TOKEN.match(text, at)
+        if not token or (token["number"] and not token["number"].isascii()):
+            return None
+        if token["name"]:
+            names.add(token["name"])
+        at = token.end()
+    return names - {"and", "or", "not"}
 
 
 def check_condition(text) -> str:
     """'ok', 'syntax' (does not fit the grammar, empty included) or
     'unknown_name' (fits, but names something other than a rule input)."""
-    if text is None or not str(text).strip() or _FOREIGN.search(str(text)):
+    names = _names(text.strip()) if text else None
+    if names is None:
         return "syntax"
     try:
-        tree = ast.parse(str(text).strip(), mode="eval")
-        _shape(tree)
+        _shape(ast.parse(text.strip(), mode="eval"))
     except (SyntaxError, ValueError, _Reject, RecursionError, MemoryError):
         return "syntax"
-    if _names(tree) - set(RULE_NAMES):
-        return "unknown_name"
-    return "ok"
+    return "unknown_name" if names - set(RULE_NAMES) else "ok"
 
 
 def _is_bool(node) -> bool:
@@ -91,14 +99,22 @@ def _is_bool(node) -> bool:
             or (isinstance(node, ast.UnaryOp) and isinstance(node.op, ast.Not)))
 
 
+def _value(node: ast.Constant) -> float:
+    """A number as a double; one beyond its range is infinite."""
+    try:
+        return float(node.value)
+    except OverflowError:
+        return math.inf
+
+
 def _num(node) -> str:
     """Render a node used as a number (booleans count as 1/0)."""
     if _is_bool(node):
-        return f"(CASE WHEN {_bool(node)} THEN 1D WHEN NOT {_bool(node)} THEN 0D END)"
+        return f"CAST({_bool(node)} AS DOUBLE)"
     if isinstance(node, ast.Name):
         return f"`{node.id}`"
     if isinstance(node, ast.Constant):
-        return f"CAST({float(node.value)!r} AS DOUBLE)"
+        return f"CAST('{_value(node)!r}' AS DOUBLE)"
     if isinstance(node, ast.UnaryOp) and isinstance(node.op, ast.USub):
         return f"(- {_num(node.operand)})"
     if isinstance(node, ast.BinOp):
@@ -106,8 +122,7 @@ def _num(node) -> str:
         if isinstance(node.op, ast.Div):
             return f"try_divide({a}, {b})"
         if isinstance(node.op, ast.Pow):
-            return (f"(CASE WHEN {a} = 0 AND {b} < 0 THEN CAST(NULL AS DOUBLE) "
-                    f"ELSE nanvl(pow({a}, {b}), CAST(NULL AS DOUBLE)) END)")
+            return f"get(filter(array(pow({a}, {b})), v -> abs(v) < double('Infinity')), 0)"
         return f"({a} {_BIN[type(node.op)]} {b})"
     raise _Reject(type(node).__name__)
 
@@ -132,7 +147,10 @@ def condition_sql(text: str) -> str:
     """Spark SQL boolean, never NULL, for a condition that :func:`check_condition` accepts."""
     if check_condition(text) != "ok":
         raise ValueError(f"invalid condition: {text!r}")
-    tree = ast.parse(str(text).strip(), mode="eval")
-    needed = [f"`{name}`" for name in sorted(_names(tree))]
-    needed += [_num(n) for n in ast.walk(tree) if isinstance(n, ast.BinOp) and isinstance(n.op, (ast.Div, ast.Pow))]
-    return "(" + " AND ".join([f"{x} IS NOT NULL" for x in needed] + [_bool(tree.body)]) + ")"
+    tree = ast.parse(text.strip(), mode="eval")
+    nodes = list(ast.walk(tree))
+    needed = [f"`{name}` IS NOT NULL" for name in sorted(_names(text))]
+    needed += [f"{_num(n)} IS NOT NULL" for n in nodes if isinstance(n, ast.BinOp) and isinstance(n.op, (ast.Div, ast.Pow))]
+    if any(isinstance(n, ast.Constant) and math.isinf(_value(n)) for n in nodes):
+        needed += [f"NOT isnan({_num(n)})" for n in nodes if isinstance(n, ast.BinOp)]
+    return "(" + " AND ".join([*needed, _bool(tree.body)]) + ")"
