@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsmith.functions.numeric import round_away
+from barsmith.functions.time import NY, local_date
 
 ANNOTATION_TYPE = T.StructType([
     T.StructField("sentiment", T.DoubleType()), T.StructField("risk_scale", T.IntegerType()),
@@ -87,11 +88,12 @@ def _parse_udf(bodies: pd.Series) -> pd.DataFrame:
     return out
 
 
-def parse_annotations(replies: DataFrame) -> DataFrame:
+def parse_annotations(replies: DataFrame, extra=()) -> DataFrame:
     """Typed annotation fields of each cached reply; ``error`` marks rows
-    that cannot be read (``empty_body``, ``bad_body``, ``bad_content``)."""
+    that cannot be read (``empty_body``, ``bad_body``, ``bad_content``).
+    The columns named in ``extra`` stay too."""
     p = replies.withColumn("_a", _parse_udf(F.col("body")))
-    keep = [c for c in ("reply_key", "ticker", "requested_at") if c in replies.columns]
+    keep = [c for c in ("reply_key", "ticker", "requested_at", *extra) if c in replies.columns]
     return p.select(*keep, "_a.sentiment", "_a.risk_scale", "_a.do_not_trade", "_a.note", "_a.error")
 
 
@@ -172,6 +174,18 @@ def annotate(requests: DataFrame, replies: DataFrame, call=None) -> tuple[DataFr
     return annotations, new_rows
 
 
+def annotate_stored(requests: DataFrame, store: str, call) -> DataFrame:
+    """Annotations of ``requests``, from the reply table in folder ``store`` where it has them.
+
+    The model (see :func:`annotate`) is asked once for each other prompt; its
+    replies, and neutral stubs for those that failed, are added to the store, so
+    that the next run finds an answer to every prompt.
+    """
+    annotations, new = annotate(requests, requests.sparkSession.read.parquet(store), call)
+    new.write.mode("append").parquet(store)
+    return annotations
+
+
 def cache_key_audit(replies: DataFrame) -> DataFrame:
     """Keys whose stored request hashes differently, or that hold several bodies."""
     g = replies.groupBy("reply_key").agg(
@@ -212,6 +226,26 @@ def indicator_digest(drive: DataFrame, fine: DataFrame, rows: int = 3) -> DataFr
     return j.select("ticker", "last_close", "sma", "vwap", "macd_rows", prompt.alias("prompt"))
 
 
+def session_digest(drive: DataFrame, fine: DataFrame, tz: str = NY) -> DataFrame:
+    """Per ticker and session, what an annotator could know once its last bar had ended, as a prompt.
+
+    Averages run across earlier sessions and never include a later bar.
+    ``requested_at`` is the time of the last bar.
+    """
+    session = local_date("ts", tz).alias("session")
+    last = drive.groupBy("ticker", session).agg(F.max_by(F.struct("close", "sma"), "ts").alias("_l"))
+    minute = fine.groupBy("ticker", session).agg(F.max(F.struct("ts", "vwap")).alias("_m"))
+    rows = last.join(minute, ["ticker", "session"]).select(
+        "ticker", "session", F.col("_m.ts").alias("requested_at"), F.col("_l.close").alias("last_close"), "_l.sma", "_m.vwap")
+    prompt = F.format_string(
+        "%s closed its session of %s at %s. The average of its latest twenty 5-minute closes is %s, the session's "
+        "volume-weighted price %s. How risky is a long position in the next session? Answer with one JSON object: "
+        "sentiment (-1 to 1), risk_scale (1 to 5), do_not_trade (true or false) and a short note.",
+        "ticker", F.col("session").cast("string"), F.col("last_close").cast("string"),
+        *[F.coalesce(round_away(c, 4).cast("string"), F.lit("unknown")) for c in ("sma", "vwap")])
+    return rows.withColumn("prompt", prompt)
+
+
 DAILY_KEYS = ["date", "open", "close", "high", "low", "volume", "return", "hl_range", "vwap", "intraday_vol"]
 
 

@@ -101,6 +101,33 @@ def equity_curve(bars: DataFrame, fills: DataFrame, starting_cash: float = START
                     (cash + F.col("position") * F.col("close")).alias("equity")))
 
 
+def portfolio_drawdown(ledger: DataFrame, bars: DataFrame, starting_cash: float = STARTING_CASH, tz: str = NY) -> DataFrame:
+    """Equity of all tickers together after each session with bars, and its fall from the highest so far.
+
+    Shares are worth their ticker's latest close.  Each ticker reports only by how
+    much its value changed, in the sessions in which it has bars; the changes of a
+    session add up, so no ticker needs a row for sessions without it.  Amounts are
+    rounded to cents at the end.
+    """
+    session = local_date("ts", tz).alias("session")
+    traded = ledger.groupBy("ticker", session).agg(
+        F.sum(signed_qty()).alias("_dq"), F.sum("cash_flow").alias("_cash"))
+    closes = bars.groupBy("ticker", session).agg(F.max_by("close", "ts").alias("_close"))
+    rows = closes.join(ledger.select("ticker").distinct(), "ticker", "left_semi").join(traded, ["ticker", "session"], "full")
+    so_far = Window.partitionBy("ticker").orderBy("session")
+    value = F.coalesce(F.sum("_dq").over(so_far), F.lit(0)) * F.last("_close", ignorenulls=True).over(so_far)
+    rows = rows.withColumn("_value", F.coalesce(value, F.lit(0.0)))
+    change = F.col("_value") - F.coalesce(F.lag("_value").over(so_far), F.lit(0.0)) + F.coalesce("_cash", F.lit(0.0))
+    changes = rows.select("session", change.alias("_change")).groupBy("session").agg(F.sum("_change").alias("_change"))
+    # One row for each session from here on.
+    days = closes.select("session").distinct().join(changes, "session", "left")
+    upto = Window.orderBy("session").rowsBetween(Window.unboundedPreceding, 0)
+    days = days.withColumn("equity", F.lit(float(starting_cash)) + F.sum(F.coalesce("_change", F.lit(0.0))).over(upto))
+    days = days.withColumn("peak", F.greatest(F.max("equity").over(upto), F.lit(float(starting_cash))))
+    return days.select("session", F.round("equity", 2).alias("equity"), F.round("peak", 2).alias("peak"),
+                       F.round(F.col("peak") - F.col("equity"), 2).alias("drawdown"))
+
+
 def positions(fills: DataFrame, keys=("account_id",)) -> DataFrame:
     """Holdings per key and ticker with moving average cost.
 

@@ -41,3 +41,22 @@ def rule_prompts(export: DataFrame, model: str, call=None) -> DataFrame:
     from barsmith.session import materialize
     docs = materialize(docs, "rule-docs")
     return req.join(docs.select("key", "text", "status"), "key", "left")
+
+
+def write_rule_documents(export: DataFrame, model: str, store: str, call) -> DataFrame:
+    """Ask a model for a rule document on each ticker's digest and keep what it writes.
+
+    ``store`` is a folder of documents with the columns ``doc_id, created_at,
+    model, text``, as the evaluation reads them.  A document's id follows from its
+    request, so a request that was answered before is not sent again; failed and
+    empty answers are not kept.  Returns each ticker with its ``doc_id`` and text.
+    """
+    doc_id = F.conv(F.substring("key", 1, 15), 16, 10).cast("long").alias("doc_id")
+    asked = rule_prompts(export, model).select("ticker", "model", "prompt", doc_id)
+    stored = asked.sparkSession.read.parquet(store)
+    new = export.join(asked.join(stored, "doc_id", "left_anti"), "ticker", "left_semi")
+    written = rule_prompts(new, model, call).where("status = 'ok'")
+    (written.select(doc_id, F.current_timestamp().alias("created_at"), "model", "text").dropDuplicates(["doc_id"])
+     .write.mode("append").parquet(store))
+    texts = asked.sparkSession.read.parquet(store).select("doc_id", "created_at", "text")
+    return asked.join(texts, "doc_id", "left").select("ticker", "model", "doc_id", "created_at", "text")

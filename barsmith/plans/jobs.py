@@ -21,6 +21,8 @@ from barsmith.operators import ledger as L
 from barsmith.operators import signals as S
 from barsmith.plans import backtest as BT
 from barsmith.plans import live as LV
+from barsmith.plans import ranking as R
+from barsmith.plans.export import write_rule_documents
 from barsmith.session import materialize, prepare, shared_dir
 from barsmith.sources import bars as SB
 from barsmith.sources import logs as SL
@@ -307,11 +309,13 @@ def validate_rule_conditions_job(spark, folder):
 
 
 def chosen_document(spark, folder):
-    """(doc_id, accepted conditions) of the screened document: the lowest
-    doc_id having at least one accepted condition (None when there is none)."""
+    """(doc_id, accepted conditions) of the evaluated document: the latest
+    one with an accepted condition (None when there is none)."""
     checked = validate_rule_conditions_job(spark, folder)
-    row = checked.where(F.col("status") == "ok").agg(F.min("doc_id")).first()
-    if row is None or row[0] is None:
+    usable = checked.where(F.col("status") == "ok").select("doc_id").distinct()
+    row = (_t(spark, folder, "rule_docs").join(usable, "doc_id", "left_semi")
+           .agg(F.max(F.struct("created_at", "doc_id")).alias("last")).select("last.doc_id").first())
+    if row[0] is None:
         return None, []
     return row[0], S.document_conditions(checked, row[0])
 
@@ -433,6 +437,26 @@ def parameter_sweep_job(spark, folder):
                               _annotations(spark, folder), _config(spark, folder))
 
 
+def rank_rule_documents_job(spark, folder):
+    """What every stored rule document would have earned over all bars."""
+    return R.rank_rule_documents(_staged_bars(spark, folder), _t(spark, folder, "rule_docs"),
+                                 validate_rule_conditions_job(spark, folder), _t(spark, folder, "ticker_sizes"),
+                                 _annotations(spark, folder))
+
+
+def portfolio_drawdown_job(spark, folder):
+    """Equity of the evaluated strategy after each session, and its fall from the peak."""
+    bars = _staged_bars(spark, folder)
+    led = BT.trade_ledger(bars, _t(spark, folder, "ticker_sizes"), _annotations(spark, folder), _config(spark, folder))
+    return L.portfolio_drawdown(materialize(led, "ledger"), bars)
+
+
+def compare_annotators_job(spark, folder):
+    """Mean gain of the crosses that each annotation model passes and blocks."""
+    replies = _t(spark, folder, "model_replies")
+    return R.compare_annotators(triple_barrier_exits_job(spark, folder), replies, E.parse_annotations(replies, ("model", "body")))
+
+
 def trigger_proximity_job(spark, folder):
     """Debug-chart data over all bars: distances to triggers,
     equity and trade markers per 1-minute bar."""
@@ -557,28 +581,33 @@ def indicator_digest_job(spark, folder):
 
 
 ANNOTATION_MODEL = "annotator-mini"
+RULE_MODEL = "rulewriter-small"
 
 
-def annotate_tickers_job(spark, folder):
-    """Annotation of each ticker's digest prompt from the reply cache (no
-    live model: misses become stubs); new cache rows go below the shared
-    folder."""
-    dig = indicator_digest_job(spark, folder)
-    req = dig.select(F.lit(ANNOTATION_MODEL).alias("model"), "prompt", "ticker")
-    ann, new_rows = E.annotate(req, _t(spark, folder, "model_replies"))
-    new_rows.write.mode("append").parquet(scratch(spark, "reply-cache"))
-    return req.join(ann, ["model", "prompt"]).select("ticker", "model", "key", "source", "sentiment",
-                                                       "risk_scale", "do_not_trade", "note")
+def annotate_tickers(spark, folder, store, call):
+    """Annotation of each ticker's recent indicators by the model ``call``,
+    through the reply table in ``store``."""
+    requests = indicator_digest_job(spark, folder).select(F.lit(ANNOTATION_MODEL).alias("model"), "prompt", "ticker")
+    found = E.annotate_stored(materialize(requests, "requests"), store, call)
+    return requests.join(found, ["model", "prompt"]).select("ticker", "model", "key", "source", "sentiment", "risk_scale",
+                                                            "do_not_trade", "note")
 
 
-RULE_MODEL = "rulewriter-small"
+def annotate_sessions(spark, folder, store, call):
+    """Annotation of each ticker after each session by the model ``call``,
+    through the reply table in ``store``."""
+    fine, drive = BT.frames(_staged_bars(spark, folder), BT.EvalConfig())
+    requests = materialize(E.session_digest(drive, fine).withColumn("model", F.lit(ANNOTATION_MODEL)), "requests")
+    found = E.annotate_stored(requests, store, call)
+    return requests.join(found, ["model", "prompt"]).select(
+        "ticker", "session", "requested_at", "last_close", "sma", "vwap", "source", "sentiment", "risk_scale", "do_not_trade")
 
 
-def rule_generation_job(spark, folder):
-    """Rule-writing prompts from each ticker's sampled feature digest; with no
-    model attached the documents are empty and marked as such."""
-    from barsmith.plans.export import rule_prompts
-    return rule_prompts(feature_export_job(spark, folder), RULE_MODEL)
+def write_rules(spark, folder, store, call):
+    """Rule documents that the model ``call`` writes for each ticker's
+    sampled features, kept in ``store``."""
+    export = materialize(feature_export_job(spark, folder), "digests")
+    return write_rule_documents(export, RULE_MODEL, store, call)
 
 
 def filter_logs_job(spark, folder):
