@@ -298,6 +298,29 @@ def order_outcomes(history: DataFrame, status_log: DataFrame, timeout_seconds: i
     return j.select("order_id", F.coalesce("outcome", F.lit("unresolved")).alias("outcome"), "decided_ts")
 
 
+def audit_orders(intents: DataFrame, history: DataFrame) -> DataFrame:
+    """Signals and orders side by side, for each account, ticker, side and bar.
+
+    The bot decides in the minute after a bar ends, so an order placed in minute m
+    belongs to the bar of minute m - 1.  ``result`` is ``followed`` with a signal
+    and an order, ``missed`` with a signal alone and ``unprompted`` with orders
+    alone.  Orders of any status count, repeated records once.
+    """
+    from barsmith.sources.orders import ORDER_COLUMNS, parse_create_time, plain_ticker
+
+    key = ["account_id", "ticker", "side", "ts"]
+    signals = intents.groupBy(*key).agg(F.max("qty").alias("signal_qty"))
+    orders = history.select(*ORDER_COLUMNS).distinct().select(
+        "account_id", plain_ticker().alias("ticker"), F.col("trd_side").alias("side"),
+        (F.date_trunc("minute", parse_create_time()) - F.expr("INTERVAL 1 MINUTE")).alias("ts"), "qty", "dealt_qty")
+    orders = orders.groupBy(*key).agg(F.count("*").alias("orders"), F.sum("qty").alias("order_qty"),
+                                      F.sum("dealt_qty").alias("filled_qty"))
+    result = (F.when(F.col("orders").isNull(), "missed").when(F.col("signal_qty").isNull(), "unprompted")
+              .otherwise("followed"))
+    return (signals.join(orders, key, "full").withColumn("result", result).fillna(0, ["orders", "order_qty", "filled_qty"])
+            .select(*key, "signal_qty", "orders", "order_qty", "filled_qty", "result"))
+
+
 def daily_order_activity(history: DataFrame) -> DataFrame:
     """Orders per account and New York day by outcome and side."""
     from barsmith.sources.orders import ORDER_COLUMNS

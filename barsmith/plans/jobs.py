@@ -458,11 +458,11 @@ def compare_annotators_job(spark, folder):
 
 
 def trigger_proximity_job(spark, folder):
-    """Debug-chart data over all bars: distances to triggers,
+    """Debug-chart data of the evaluation window: distances to triggers,
     equity and trade markers per 1-minute bar."""
     from barsmith.plans.debug import trigger_proximity
     return trigger_proximity(_staged_bars(spark, folder), _t(spark, folder, "ticker_sizes"), _annotations(spark, folder),
-                             _config(spark, folder))
+                             _config(spark, folder), SCAN_START, SCAN_END)
 
 
 # ------------------------------------------------------------ accounts
@@ -546,19 +546,11 @@ def daily_order_activity_job(spark, folder):
     return L.daily_order_activity(_t(spark, folder, "order_history"))
 
 
-def accounts(spark, folder):
-    """Every account with orders, a balance or holdings."""
-    orders, cash, held = (_t(spark, folder, t).select("account_id")
-                          for t in ("order_history", "cash_snapshots", "position_snapshots"))
-    return orders.union(cash).union(held).distinct()
-
-
 def order_intents_job(spark, folder):
-    """Live signals for every account, checked against its balance and
-    holdings snapshots."""
-    sig = LV.confirmed_signals(_staged_bars(spark, folder))
-    return LV.order_intents(sig, _t(spark, folder, "cash_snapshots"), _t(spark, folder, "position_snapshots"),
-                            accounts(spark, folder), 1)
+    """Orders that each account would place on the live signals of the
+    tickers it trades."""
+    return LV.order_intents(LV.confirmed_signals(_bars(spark, folder)), _t(spark, folder, "cash_snapshots"),
+                            _t(spark, folder, "position_snapshots"), _t(spark, folder, "trading_lists"))
 
 
 # ---------------------------------------------------------- annotation

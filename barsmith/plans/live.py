@@ -32,34 +32,19 @@ def _closed_states(five: DataFrame, fast: int, slow: int, signal: int) -> DataFr
     schema = T.StructType(list(five.schema.fields) + [
         T.StructField("_rn5", T.LongType()), T.StructField("_ef", T.DoubleType()),
         T.StructField("_es", T.DoubleType()), T.StructField("_sg", T.DoubleType())])
-    af, as_, ag = 2.0 / (fast + 1), 2.0 / (slow + 1), 2.0 / (signal + 1)
     start = max(fast, slow) - 1
 
+    def averages(values, sessions, span):
+        return values.groupby(sessions).ewm(span=span, adjust=False, ignore_na=True).mean().droplevel(0).sort_index()
+
     def fn(pdf):
         pdf = pdf.sort_values(["session", "ts"], kind="stable").reset_index(drop=True)
-        ef = es = sg = None
-        cur, i = None, 0
-        rns, efs, ess, sgs = [], [], [], []
-        for sess, x in zip(pdf["session"].tolist(), pdf["close"].tolist()):
-            if sess != cur:
-                cur, i, ef, es, sg = sess, 0, None, None, None
-            if ef is None:
-                ef = es = x
-            else:
-                ef = ef + af * (x - ef)
-                es = es + as_ * (x - es)
-            if i >= start:
-                m = ef - es
-                sg = m if sg is None else sg + ag * (m - sg)
-            rns.append(i)
-            efs.append(ef)
-            ess.append(es)
-            sgs.append(sg)
-            i += 1
-        pdf["_rn5"] = rns
-        pdf["_ef"] = nullable(efs).values
-        pdf["_es"] = nullable(ess).values
-        pdf["_sg"] = nullable(sgs).values
+        sessions = pdf["session"]
+        pdf["_rn5"] = pdf.groupby("session").cumcount()
+        ef, es = (averages(pdf["close"].astype(float), sessions, span) for span in (fast, slow))
+        macd = (ef - es).where(pdf["_rn5"] >= start)
+        pdf["_ef"], pdf["_es"] = nullable(ef).values, nullable(es).values
+        pdf["_sg"] = nullable(averages(macd, sessions, signal).where(macd.notna())).values
         return pdf
 
     blk = F.floor(F.unix_date("session") / 32)
@@ -119,26 +104,24 @@ def confirmed_signals(bars: DataFrame, interval="5 minutes", fast: int = 12, slo
     return out.select("ticker", "ts", "session", "side", "price", "macd", "macd_signal", "vwap", "sma")
 
 
-def order_intents(signals: DataFrame, cash: DataFrame, snapshots: DataFrame, accounts: DataFrame | int,
-                  qty: int = 1, tz: str = NY) -> DataFrame:
-    """Check each signal for each of ``accounts (account_id)``, or for one id,
-    against the account's latest balance and holdings snapshot at or before
-    the signal.
+def order_intents(signals: DataFrame, cash: DataFrame, snapshots: DataFrame, lists: DataFrame, tz: str = NY) -> DataFrame:
+    """Orders that each account would place on the signals of the tickers it trades.
+
+    ``lists (account_id, ticker, qty)`` names those tickers with the size of an
+    order; 0 switches a ticker off.  An order is checked against the account's
+    latest balance and holdings snapshot at or before the signal.
 
     BUY needs ``cash > qty * price`` (strict); SELL needs ``qty <= held``.
     Orders are MARKET in regular hours and limit (NORMAL) at the signal
     price otherwise; the code is ``US.<ticker>``.
     """
-    if isinstance(accounts, int):
-        accounts = signals.sparkSession.range(accounts, accounts + 1).withColumnRenamed("id", "account_id")
-    ids = F.broadcast(accounts.select(F.col("account_id").cast("long")).where("account_id IS NOT NULL").distinct())
-    s = signals.crossJoin(ids).withColumn("qty", F.lit(int(qty)).cast("long"))
-    c = cash.join(ids, "account_id", "left_semi").select("account_id", "snapshot_ts", "cash")
-    s = asof_join(s, c, ["account_id"], ["cash"], "ts", "snapshot_ts", right_order=["cash"])
-    snaps = snapshots.join(ids, "account_id", "left_semi")
-    times = snaps.select("account_id", F.col("snapshot_ts").alias("_st")).distinct()
+    traded = lists.where("qty > 0").select(F.col("account_id").cast("long"), "ticker", F.col("qty").cast("long")).distinct()
+    s = signals.join(traded, "ticker")
+    s = asof_join(s, cash.select("account_id", "snapshot_ts", "cash"), ["account_id"], ["cash"], "ts", "snapshot_ts",
+                  right_order=["cash"])
+    times = snapshots.select("account_id", F.col("snapshot_ts").alias("_st")).distinct()
     s = asof_join(s, times, ["account_id"], ["_st"], "ts", "_st")
-    held = (normalize_positions(snaps).groupBy("account_id", F.col("snapshot_ts").alias("_st"), "ticker")
+    held = (normalize_positions(snapshots).groupBy("account_id", F.col("snapshot_ts").alias("_st"), "ticker")
             .agg(F.sum("qty").alias("held")))
     s = s.join(held, ["account_id", "_st", "ticker"], "left").withColumn("held", F.coalesce("held", F.lit(0)))
     notional = F.col("qty") * F.col("price")

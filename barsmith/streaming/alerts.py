@@ -37,10 +37,11 @@ def start_alerts(signals: DataFrame, flags: DataFrame, holidays: DataFrame, path
 
 
 def start_live_decision(spark: SparkSession, signals: DataFrame, cash: DataFrame, snapshots: DataFrame,
-                        flags: DataFrame, holidays: DataFrame, accounts: DataFrame | int, path: str, checkpoint: str,
-                        qty: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Whole live path per micro-batch: signals are checked against each
-    account's balance and holdings snapshots (order intents) and the ones
+                        flags: DataFrame, holidays: DataFrame, lists: DataFrame, path: str, checkpoint: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """Whole live path per micro-batch: signals are checked against the
+    balance and holdings of the accounts that trade their ticker (order intents)
+    and the ones
     allowed by the pause switch and the calendar become alerts.  Both tables
     are appended under ``path`` (``intents``, ``alerts``), tagged by batch."""
     from barsmith.plans.live import order_intents
@@ -49,7 +50,7 @@ def start_live_decision(spark: SparkSession, signals: DataFrame, cash: DataFrame
         # One folder per batch and table; a replayed batch already committed
         # is skipped.
         df = df.persist()
-        write_batch_once(order_intents(df, cash, snapshots, accounts, qty), f"{path}/intents/batch_id={batch_id}")
+        write_batch_once(order_intents(df, cash, snapshots, lists), f"{path}/intents/batch_id={batch_id}")
         write_batch_once(alert_filter(df, flags, holidays), f"{path}/alerts/batch_id={batch_id}")
         df.unpersist()
 

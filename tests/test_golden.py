@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import zoneinfo
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from barsmith.operators import series
 from barsmith.operators import signals as S
 from barsmith.plans import live as LV
 from barsmith.sources import bars as SB
+from barsmith.sources.orders import ORDER_SCHEMA
 
 BAR = "ticker string, ts timestamp, open double, high double, low double, close double, volume double"
 T0 = dt.datetime(2024, 1, 2, 14, 30)  # 09:30 New York
@@ -172,13 +174,34 @@ def test_audit_and_intents(spark):
     cash = spark.createDataFrame([(1, m(-60), 200.0)], "account_id long, snapshot_ts timestamp, cash double")
     snaps = spark.createDataFrame([], "account_id long, snapshot_ts timestamp, code string, qty long, "
                                       "last_price double, nominal_price double, market_val double")
-    r = LV.order_intents(sig, cash, snaps, 1, qty=2).first()
+    lists = spark.createDataFrame([(1, "A", 2), (2, "A", 2), (3, "A", 2), (4, "A", 0), (5, "B", 1)],
+                                  "account_id long, ticker string, qty long")
+    r = LV.order_intents(sig, cash, snaps, lists.where("account_id = 1")).first()
     assert r["accepted"] is False and r["order_type"] == "MARKET" and r["code"] == "US.A"
     cash = cash.union(spark.createDataFrame([(2, m(-60), 201.0), (3, m(60), 900.0)], cash.schema))
-    every = LV.order_intents(sig, cash, snaps, cash.select("account_id"), qty=2).collect()
+    found = LV.order_intents(sig, cash, snaps, lists)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+    every = found.collect()
     assert sorted((r.account_id, r.accepted) for r in every) == [(1, False), (2, True), (3, False)]
 
 
+def test_orders_meet_their_signals(spark):
+    """An order belongs to the bar that ended when its own minute began; the records are made up for the test."""
+    intents = spark.createDataFrame([(1, "A", "BUY", m(0), 2), (1, "B", "SELL", m(0), 1)],
+                                    "account_id long, ticker string, side string, ts timestamp, qty long")
+
+    def order(number, minute, second, code="US.A"):
+        at = m(minute).replace(tzinfo=dt.timezone.utc).astimezone(zoneinfo.ZoneInfo("America/New_York"))
+        return (number, 1, code, "BUY", "MARKET", "FAILED", 2, 1.0, 1, 1.0, "N/A", f"{at:%Y-%m-%d %H:%M}:{second:02d}.500")
+
+    history = spark.createDataFrame([order(1, 1, 0), order(1, 1, 0), order(2, 1, 59), order(3, 2, 0), order(4, 0, 59)], ORDER_SCHEMA)
+    got = L.audit_orders(intents, history).orderBy("ticker", "ts").collect()
+    assert [(r.ticker, r.ts, r.signal_qty, r.orders, r.order_qty, r.filled_qty, r.result) for r in got] == [
+        ("A", m(-1), None, 1, 2, 1, "unprompted"), ("A", m(0), 2, 2, 4, 2, "followed"), ("A", m(1), None, 1, 2, 1, "unprompted"),
+        ("B", m(0), 1, 0, 0, 0, "missed")]
+
+
 def test_walk_forward_folds(spark):
     rows = [("A", dt.datetime(2024, 1, d, 15, 0)) for d in range(2, 9)]
     f = L.walk_forward_folds(spark.createDataFrame(rows, "ticker string, ts timestamp"), 2, 1)
