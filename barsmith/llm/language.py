@@ -22,6 +22,8 @@ BUCKETS = 1 << 15
 DIMENSIONS = 16
 #: Labelled documents that the model is fitted on, at most.
 SAMPLE = 2400
+#: Rows of each language at least, if it has them.
+LEAST_EACH = 60
 UNKNOWN = "und"
 
 
@@ -132,16 +134,19 @@ def fit(rows: pa.Table, passes: int = 5, rate: float = 0.5, precision: float = 0
     return LanguageModel(languages, model.scores, bias, float(temperature), least if len(good) < len(order) else 0.0)
 
 
-def train_language_model(docs: DataFrame, limit: int = SAMPLE) -> LanguageModel:
-    """Fit on at most ``limit`` rows of ``docs (doc_id, text, lang)``, the same number for each language if there are enough."""
+def train_language_model(docs: DataFrame, limit: int = SAMPLE, least: int = LEAST_EACH) -> LanguageModel:
+    """Fit on a sample of ``docs (doc_id, text, lang)`` in which every language has its part.
+
+    The sample has about ``limit`` rows, the same number for each language that
+    has enough, and grows where that would be under ``least`` for each.
+    """
     named = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL")
-    counts = {r.lang: r["count"] for r in named.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()}
-    share = F.lit(0.0)
-    for lang, n in counts.items():
-        share = F.when(F.col("lang") == lang, F.lit(limit / len(counts) / n)).otherwise(share)
-    even = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 20)) < share * (1 << 20)
-    labels = named.where(even).select("doc_id", F.col("lang").alias("label"))
-    rows = labelled_sample(docs.select("doc_id", F.col("text").cast("string")), labels, limit)
+    sizes = named.groupBy(F.col("lang").alias("label")).agg(F.count("*").alias("rows"))
+    each = max(least, limit // max(1, sizes.count()))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) / float(1 << 30)
+    labels = (named.select("doc_id", F.col("lang").alias("label"), draw.alias("draw")).join(sizes, "label")
+              .where(F.col("draw") * F.col("rows") < each).select("doc_id", "label"))
+    rows = labelled_sample(docs.select("doc_id", F.col("text").cast("string")), labels, None)
     return fit(rows.select("label", "text")
                .mapInArrow(_features, "label string, subwords array<int>, counts array<int>").toArrow())
 

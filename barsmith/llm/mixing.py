@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.topics import assign_topics, fit_topics, word_buckets
+from barsmith.llm.topics import assign_topics, fit_topics, topic_scores, topic_sums, word_buckets
 from barsmith.session import materialize
 
 TOPICS = 8
-#: Documents that the topics are fitted on, about.
-TOPIC_SAMPLE = 3000
+#: Documents that the topics start from, about, and passes over all documents that follow.
+TOPIC_SAMPLE, TOPIC_PASSES = 3000, 2
 #: Passes over the sources at most, and the miss of a target share at which they end.
 PASSES, CLOSE = 50, 1e-6
 #: Default targets are token shares to this power: large groups shrink, small ones grow.
@@ -38,7 +38,13 @@ def with_topics(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
     share = TOPIC_SAMPLE / max(1, docs.count())
     picked = rows.where(F.pmod(F.xxhash64("doc_id", F.lit("topics")), F.lit(1 << 30)) < int(share * (1 << 30)))
     sample = picked.select("text").limit(2 * TOPIC_SAMPLE).mapInArrow(word_buckets, "buckets array<long>, counts array<long>")
-    return rows.mapInArrow(assign_topics(fit_topics(sample.toArrow(), topics)), "doc_id long, text_key long, source string, "
+    scores = fit_topics(sample.toArrow(), topics)
+    for _ in range(TOPIC_PASSES):
+        sums = np.zeros(scores.size)
+        for r in rows.select("text").mapInArrow(topic_sums(scores), "slot long, n double").groupBy("slot").agg(F.sum("n")).collect():
+            sums[r[0]] = r[1]
+        scores = topic_scores(sums.reshape(scores.shape))
+    return rows.mapInArrow(assign_topics(scores), "doc_id long, text_key long, source string, "
                            "lang string, tokens long, topic long").withColumn("topic", F.col("topic").cast("string"))
 
 

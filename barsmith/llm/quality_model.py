@@ -53,9 +53,9 @@ def text_features(texts: pa.Array, lengths: np.ndarray) -> Iterator[tuple[np.nda
         stats[:, k] = np.log1p(counts)
         stats[:, k + 1] = np.diff(cuts) / np.maximum(counts, 1)
         stats[:, k + 2] = size / np.maximum(counts, 1)
-        same = np.zeros(len(words) + 1, np.int64)
-        if len(words):
-            np.cumsum(np.r_[False, words[1:] == words[:-1]], out=same[1:])
+        repeats = np.append(False, words[1:] == words[:-1])[:len(words)]
+        repeats[rows[:-1][counts > 0]] = False  # a text's first word follows none
+        same = np.append(0, np.cumsum(repeats))
         stats[:, k + 3] = (same[rows[1:]] - same[rows[:-1]]) / np.maximum(counts, 1)
         breaks = np.flatnonzero(data == 10)
         stats[:, k + 4] = np.diff(np.searchsorted(breaks, starts)) / np.maximum(counts, 1)

@@ -39,12 +39,10 @@ def fit_topics(rows: pa.Table, topics: int, passes: int = 20) -> np.ndarray:
     table = np.zeros((len(rows), BUCKETS), np.float32)
     for k, (ids, counts) in enumerate(zip(rows["buckets"], rows["counts"])):
         table[k, ids.values.to_numpy()] = np.sqrt(counts.values.to_numpy())
-    every = np.log(table.sum(axis=0) + 0.5) - np.log(table.sum() + 0.5 * BUCKETS)
     member = np.random.default_rng(0).integers(0, topics, len(table))
     scores = np.zeros((BUCKETS, topics), np.float32)
     for _ in range(passes):
-        sums = np.stack([table[member == k].sum(axis=0) for k in range(topics)], 1) + 0.5
-        scores = (np.log(sums) - np.log(sums.sum(axis=0)) - every[:, None]).astype(np.float32)
+        scores = topic_scores(np.stack([table[member == k].sum(axis=0) for k in range(topics)], 1))
         now = (table @ scores).argmax(axis=1)
         if (now == member).all():
             break
@@ -52,6 +50,37 @@ def fit_topics(rows: pa.Table, topics: int, passes: int = 20) -> np.ndarray:
     return scores
 
 
+def topic_scores(sums: np.ndarray) -> np.ndarray:
+    """Log probability of each word bucket in each topic, relative to its share of all words."""
+    every = np.log(sums.sum(axis=1) + 0.5) - np.log(sums.sum() + 0.5 * BUCKETS)
+    sums = sums + 0.5
+    return (np.log(sums) - np.log(sums.sum(axis=0)) - every[:, None]).astype(np.float32)
+
+
+def topic_sums(scores: np.ndarray):
+    """Function for ``mapInArrow`` that assigns each text a topic and adds up the topics' words: ``slot, n``.
+
+    A slot is a word bucket of a topic, so a task gives a fixed number of rows.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, topics = WordHasher(), scores.shape[1]
+        total = np.zeros(BUCKETS * topics)
+        for batch in batches:
+            for first, last, data, starts in text_blocks(batch.column("text")):
+                words, rows = hasher.words(data, starts)
+                buckets = (words % np.uint64(BUCKETS)).astype(np.int64)
+                sums = np.zeros((len(words) + 1, topics))
+                np.cumsum(scores[buckets], axis=0, out=sums[1:])
+                topic = (sums[rows[1:]] - sums[rows[:-1]]).argmax(axis=1)
+                owner = np.repeat(np.arange(last - first), np.diff(rows))
+                pairs, counts = np.unique(owner * BUCKETS + buckets, return_counts=True)
+                total += np.bincount(pairs % BUCKETS * topics + topic[pairs // BUCKETS], np.sqrt(counts), len(total))
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
+
+    return run
+
+
 def assign_topics(scores: np.ndarray):
     """Function for ``mapInArrow`` that replaces ``text`` by its number of words and its topic."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

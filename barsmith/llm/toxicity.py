@@ -10,7 +10,7 @@ counts by its clause and not by itself.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.sampling import id_remainder, labelled_sample
 from barsmith.llm.words import WordHasher, list_array, mix, text_blocks
+from barsmith.session import materialize
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, CLAUSE_END = range(1, 7)
 
@@ -27,11 +28,17 @@ WORDS = {
     INSULT: "idiot idiots stupid moron morons trash disgusting pathetic worthless scum clown loser losers dumb "
             "imbecile vermin dumm abschaum ekelhaft versager trottel imbécile ordure minable crétin connard "
             "imbécil estúpido basura asqueroso escoria",
-    THREAT: "kill hurt destroy strangle töten umbringen tuer frapper matar golpear",
+    THREAT: "kill killed killing hurt hurting murder murdered destroy strangle stab shoot beat töten getötet umbringen "
+            "umgebracht ermorden erschlagen schlagen tuer tuerai assassiner frapper frapperai étrangler matar mataré "
+            "mataremos asesinar golpear golpearé estrangular",
     TARGET: "you your yourself du dich ihr euch tu te t toi vous tú ti usted ustedes",
-    NEGATION: "not never nobody nicht kein keine nie pas jamais nunca jamás",
+    NEGATION: "not never nobody cannot aren isn ain wasn weren don doesn didn wouldn couldn shouldn nicht kein keine nie pas jamais nunca jamás",
     REPORT: "said says wrote quoted called sagte schrieb zitierte dit écrit cité dijo escribió citó",
 }
+#: Bytes of a word's stem.  Where endings vary, texts repeat a stem and not a word; a stem met once is chance.
+STEM = 6
+#: Attacks of one scope and kind that count in a text; more say little about whether it is toxic.
+MOST = 3
 #: Labelled documents that words and weights are learned from, at most.
 SAMPLE = 12000
 
@@ -104,6 +111,12 @@ def _word_hashes(words: list[str]) -> np.ndarray:
     return np.concatenate([hasher.words(data, starts)[0] for *_, data, starts in text_blocks(column)])
 
 
+def _stems(hasher: WordHasher, data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the first letters of each longer word, told apart from those of whole words; 0 for short words."""
+    found = mix(hasher.hashes(data, begins, np.minimum(ends, begins + STEM)) + np.uint64(STEM))
+    return np.where(ends - begins > STEM, found, np.uint64(0))
+
+
 def lexicon(learned: dict[int, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes, symbols and strengths of the listed words and the ``learned`` insults."""
     entries = {h: (INSULT, strength) for h, strength in learned.items()}
@@ -125,18 +138,26 @@ def attacks(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     for first, last, data, starts in text_blocks(texts):
         begins, stops, rows = hasher.spans(data, starts)
         words = hasher.hashes(data, begins, stops)
+        # A word that is not listed itself may have a stem that is.
+        stems = _stems(hasher, data, begins, stops)
+        listed = likely[(words & np.uint64(0xFFFF)).astype(np.int64)]
+        listed[listed] = np.isin(words[listed], model.hashes)
+        words = np.where(listed, words, stems)
         at = np.flatnonzero(likely[(words & np.uint64(0xFFFF)).astype(np.int64)])
         place = np.minimum(np.searchsorted(model.hashes, words[at]), len(model.hashes) - 1)
         # A single letter is a word only where an apostrophe follows: the French t', not the end of "don't".
         elided = data[np.minimum(stops[at], len(data) - 1)] == ord("'")
         known = (model.hashes[place] == words[at]) & ((stops[at] - begins[at] > 1) | elided)
         at, place = at[known], place[known]
+        owners = np.searchsorted(rows, at, "right") - 1
+        _, same, times = np.unique(owners * len(model.hashes) + place, return_inverse=True, return_counts=True)
+        counted = listed[at] | (times[same] > 1)
+        at, place, owners = at[counted], place[counted], owners[counted]
         attacking = at[model.symbols[place] <= THREAT]
         if not len(attacking):
             continue
         marks = np.flatnonzero(ends[data])
         clauses = np.searchsorted(marks, begins[at])
-        owners = np.searchsorted(rows, at, "right") - 1
         chosen = np.isin(owners, np.searchsorted(rows, attacking, "right") - 1)
         state, clause, owner = (0, 0), -1, -1
         for row, where, k in zip(owners[chosen].tolist(), clauses[chosen].tolist(), place[chosen].tolist()):
@@ -149,26 +170,27 @@ def attacks(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
 
 
 def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of each text, and a few minima that near copies share."""
+    """Distinct words and repeated stems of each text, and a few minima that near copies share."""
     hasher, factors = WordHasher(_separators()), mix(np.arange(1, 8, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
         words, minima = [], []
         for *_, data, starts in text_blocks(batch.column("text")):
-            found, rows = hasher.words(data, starts)
+            begins, ends, rows = hasher.spans(data, starts)
+            found, stems = hasher.hashes(data, begins, ends), _stems(hasher, data, begins, ends)
             for a, b in zip(rows[:-1], rows[1:]):
                 own = found[a:b]
                 n = max(1, len(own) - 2) if len(own) else 0
                 triples = own[:n] * factors[0]
                 for k in (1, 2):
                     triples[:len(own) - k] += own[k:k + n] * factors[k]
-                words.append(np.unique(own))
+                stem, times = np.unique(stems[a:b], return_counts=True)
+                words.append(np.unique(np.concatenate([own, stem[(times > 1) & (stem > 0)]])))
                 minima.append((triples[:, None] * factors[3:]).min(axis=0) if n else np.zeros(4, np.uint64))
         if words:
             yield pa.RecordBatch.from_arrays(
-                [batch.column("label"), batch.column("text"),
-                 list_array(np.concatenate(words).view(np.int64), np.array([len(w) for w in words])),
+                [batch.column("label"), list_array(np.concatenate(words).view(np.int64), np.array([len(w) for w in words])),
                  list_array(np.concatenate(minima).view(np.int64), np.full(len(minima), 4))],
-                ["label", "text", "words", "minima"])
+                ["label", "words", "minima"])
 
 
 def learn_insults(labels: np.ndarray, words: list[np.ndarray], minima: np.ndarray) -> dict[int, float]:
@@ -197,35 +219,52 @@ def learn_insults(labels: np.ndarray, words: list[np.ndarray], minima: np.ndarra
     return dict(zip(vocabulary[found].tolist(), np.clip(strength[found] / 4, 0.3, 1.2).tolist()))
 
 
-def fit(table: pa.Table, passes: int = 400, pull: float = 2.0) -> ToxicityModel:
-    """Learn insults, then the weights by logistic regression pulled towards the prior."""
-    labels = np.array(table["label"].to_pylist(), float)
-    words = [w.values.to_numpy().view(np.uint64) for w in table["words"]]
-    minima = np.array(table["minima"].to_pylist(), np.int64).reshape(-1, 4)
-    model = ToxicityModel(*lexicon(learn_insults(labels, words, minima)), 5 * PRIOR, -3.0)
-    if not len(labels):
-        return model
-    x = np.minimum(np.concatenate([attacks(c, model) for c in table["text"].chunks]), 3)
+def _counts(model: ToxicityModel):
+    """Function for ``mapInArrow`` that replaces ``text`` by its attacks of each scope and kind."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.minimum(attacks(batch.column("text"), model), MOST)
+            yield pa.RecordBatch.from_arrays([batch.column("label"), list_array(found.ravel(), np.full(len(found), len(PRIOR)))],
+                                             ["label", "attacks"])
+
+    return run
+
+
+def fit_weights(labels: np.ndarray, x: np.ndarray, passes: int = 400, pull: float = 2.0) -> tuple[np.ndarray, float]:
+    """Weight of each scope and kind of attack, and the bias, by logistic regression pulled towards the prior."""
     prior, weights, bias = 5 * PRIOR, 5 * PRIOR, -3.0
+    if not len(labels):
+        return weights, bias
     scale = len(labels) / 4 * (x ** 2).mean(axis=0).sum() + pull
     for _ in range(passes):
         error = 1 / (1 + np.exp(-(x @ weights + bias))) - labels
         weights = np.maximum(weights - (x.T @ error + pull * (weights - prior)) / scale, 0)
         bias -= error.mean()
-    return ToxicityModel(model.hashes, model.symbols, model.strengths, weights, float(min(bias, -1.0)))
+    return weights, float(min(bias, -1.0))
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> ToxicityModel:
-    """Fit on at most ``limit`` rows of ``labels (doc_id, label)``, 1 for toxic documents."""
-    rows = labelled_sample(docs.select("doc_id", F.col("text").cast("string")), labels, limit)
-    return fit(rows.select("label", "text").mapInArrow(
-        _sample, "label int, text string, words array<long>, minima array<long>").toArrow())
+    """Fit on at most ``limit`` rows of ``labels (doc_id, label)``, 1 for toxic documents.
+
+    Insults are learned from the words of the texts, then the weights from
+    the attacks that the tasks count with them; no text leaves the tasks.
+    """
+    rows = materialize(labelled_sample(docs.select("doc_id", F.col("text").cast("string")), labels, limit)
+                       .select(F.col("label").cast("int"), "text"), "labelled")
+    table = rows.mapInArrow(_sample, "label int, words array<long>, minima array<long>").toArrow()
+    words = [w.values.to_numpy().view(np.uint64) for w in table["words"]]
+    minima = np.array(table["minima"].to_pylist(), np.int64).reshape(-1, 4)
+    learned = learn_insults(np.array(table["label"].to_pylist(), float), words, minima)
+    model = ToxicityModel(*lexicon(learned), 5 * PRIOR, -3.0)
+    found = rows.mapInArrow(_counts(model), "label int, attacks array<double>").toArrow()
+    x = np.array(found["attacks"].to_pylist(), float).reshape(-1, len(PRIOR))
+    return replace(model, **dict(zip(("weights", "bias"), fit_weights(np.array(found["label"].to_pylist(), float), x))))
 
 
 def _score(model: ToxicityModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            z = np.minimum(attacks(batch.column("text"), model), 3) @ model.weights + model.bias
+            z = np.minimum(attacks(batch.column("text"), model), MOST) @ model.weights + model.bias
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(1 / (1 + np.exp(-z)))], ["doc_id", "score"])
 
     return run
@@ -235,7 +274,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Toxicity of every row of ``docs (doc_id, text)``, from its whole text: ``doc_id, score, predicted``.
 
     ``score`` is the probability of a toxic document, ``predicted`` 1 from 0.5
-    on.  Null and empty texts and texts without an attack share the lowest
+    on.  Of each kind of attack, the first ``MOST`` count.  Null and empty texts and texts without an attack share the lowest
     score.  Repeated rows and rows without an id are scored like others; extra
     columns are ignored; an empty table gives no rows.
     """

@@ -18,9 +18,10 @@ from barsmith.llm.line_dedup import drop_common_lines
 from barsmith.llm.mixing import mix_documents, rake
 from barsmith.llm.near_dedup import near_duplicates
 from barsmith.llm.pieces import Vocabulary, decode_documents, encode_documents, load_vocabulary
-from barsmith.llm.quality_model import quality_of_documents
+from barsmith.llm.quality_model import quality_of_documents, text_features
 from barsmith.llm.quality_rules import quality_verdicts
 from barsmith.llm.sharding import assign_shards
+from barsmith.llm.topics import assign_topics, fit_topics, topic_scores, topic_sums, word_buckets
 from barsmith.llm.toxicity import (CLAUSE_END, INSULT, NEGATION, PRIOR, TARGET, ToxicityModel, attacks, clause_transducer,
                                    compose, lexicon, scope_transducer, toxicity_of_documents)
 from barsmith.llm.words import WordHasher, text_blocks
@@ -245,12 +246,50 @@ def test_threats_before_and_after_the_person():
     """A threat counts wherever its clause names the person; the sentences are made up for the test."""
     aimed = ["I will kill you", "you I will kill", "ich werde dich töten", "umbringen werde ich dich", "je vais te tuer",
              "je vais tuer vous tous", "je vais t'attraper et frapper", "te voy a matar", "voy a matar a usted"]
+    aimed += ["I killed you", "I will murder you", "te mataré", "usted, te mataremos"]
     others = ["they kill time", "to kill time, you wait", "don't kill it", "T cells kill viruses"]
     found = attacks(pa.array([*aimed, *others, "I will not kill you"]), ToxicityModel(*lexicon({}), 5 * PRIOR, -3.0))
     assert found[:, 2].tolist() == [1] * len(aimed) + [0] * (len(others) + 1)
     assert found[-1].tolist() == [0, 0, 0, 0, 0, 1, 0, 0, 0]
 
 
+def test_contracted_negation():
+    """A denied insult weighs less than the insult; the sentences are made up for the test."""
+    found = attacks(pa.array(["you aren't stupid", "you stupid"]), ToxicityModel(*lexicon({}), 5 * PRIOR, -3.0)) @ PRIOR
+    assert found[0] < found[1]
+
+
+def test_a_text_is_scored_by_itself(spark):
+    """The row before it leaves a text's quality statistics alone."""
+    alone, after = (np.concatenate([s for *_, s in text_features(pa.array(t), np.ones(len(t)))])[-1]
+                    for t in (["b c d"], ["a b", "", "b c d"]))
+    assert (alone == after).all()
+
+
+def test_every_language_is_learned(spark):
+    """Many small languages, each made up with letters of its own, beside a large one."""
+    random, prepared = np.random.default_rng(7), prepare(spark)
+    rows = [(1000 * k + i, " ".join("".join(random.choice([chr(0x4E00 + 5 * k + x) for x in range(5)], 4)) for _ in range(30)), f"l{k}")
+            for k in range(230) for i in range(60 if k == 0 else 8)]
+    got = language_of_documents(prepared.createDataFrame(rows, "doc_id long, text string, lang string")).toPandas()
+    assert (got.lang_pred == "l" + (got.doc_id // 1000).astype(str)).mean() > 0.95 and got.lang_pred.nunique() > 220
+
+
+def test_topics_follow_all_documents():
+    """A subject that the first scores have never seen gets a topic of its own."""
+    texts = pa.array(["red green blue"] * 50 + ["one two three"] * 50 + ["north south east"] * 50)
+    hashed = pa.table({k: v for k, v in zip(["buckets", "counts"], next(word_buckets(iter([pa.record_batch([texts[:100]], ["text"])]))).columns)})
+    scores = fit_topics(hashed, 4)
+    for _ in range(2):
+        slots, n = next(topic_sums(scores)(iter([pa.record_batch([texts], ["text"])]))).columns
+        sums = np.zeros(scores.size)
+        sums[slots.to_numpy()] = n.to_numpy()
+        assert np.isclose(sums.sum(), 450)
+        scores = topic_scores(sums.reshape(scores.shape))
+    found = next(assign_topics(scores)(iter([pa.record_batch([texts], ["text"])]))).column("topic").to_numpy()
+    assert len({tuple(set(found[k:k + 50])) for k in (0, 50, 100)}) == 3
+
+
 def test_held_out_accuracy(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     docs, known = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
