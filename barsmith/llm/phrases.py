@@ -21,7 +21,7 @@ from barsmith.session import materialize
 
 LONGEST = 4
 #: Bytes of text whose stripes are built together.
-BLOCK = 1 << 22
+BLOCK = 1 << 20
 #: Bits of the filter of frequent pairs at most: 64 MB.  More pairs than it can tell apart cost time, not results.
 MOST_BITS = 1 << 29
 
