@@ -18,10 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     executor repeats one pass at most.  Self-links and repeated links are
     ignored; no edges give no rows.
     """
-    links = (edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-             .where("u != v").distinct())
-    links, seen = _written(links)
-    while True:
+    links = materialize(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+                        .where("u != v").distinct(), "links")
+    while not _are_stars(links):
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = (both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -31,16 +30,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
                  .select(F.explode(F.array(F.struct("u", F.col("m").alias("v")),
                                            F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
                  .select("e.*").where("u != v").distinct())
-        links, now = _written(small)
-        if now == seen:
-            break
-        seen = now
+        links = materialize(small, "links")
     roots = links.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     return links.select(F.col("u").alias("node"), F.col("v").alias("root")).union(roots)
 
 
-def _written(links: DataFrame) -> tuple[DataFrame, tuple]:
-    """The table written and reread, with a checksum of its rows."""
-    links = materialize(links, "links")
-    total = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
-    return links, tuple(links.agg(F.count("*"), total).first())
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every larger node has one link and is nobody's smaller one."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                          F.struct(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("e"))
+    nodes = ends.select("e.*").groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.agg(F.count_if(F.expr("up > 1 OR (up > 0 AND down > 0)"))).first()[0] == 0

@@ -30,6 +30,8 @@ MINIMA = 1024
 LOW_BITS = 2
 #: Standard deviations that an estimate may fall short before a pair is dropped: once in 30,000 at the threshold.
 SLACK = 4.0
+#: Members of a bucket that one task compares with the bucket's strays.
+PART = 1000
 
 _SKETCH = ("doc_id long, text_key long, n_shingles long, class long, bands array<long>, planes array<long>")
 
@@ -230,17 +232,22 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     placed = materialize(placed.join(facts.select("class", "n", "own", "planes", "bands"), "class"), "placed")
     main = (placed.groupBy("bucket", "root").agg(F.count("*").alias("size"), F.min("n").alias("least"))
             .groupBy("bucket").agg(F.max(F.struct("size", "root"))["root"].alias("main"), F.min("least").alias("least"),
-                                   F.count("*").alias("roots")).where("roots > 1"))
+                                   F.count("*").alias("roots"), F.ceil(F.sum("size") / PART).alias("parts")).where("roots > 1"))
     most = F.col("n") - F.col("own")
     strays = (placed.join(main, "bucket").where("root != main")
-              .where(100 * most >= percent * (F.col("n") + F.greatest(F.col("least") - most, F.lit(0)))))
+              .where(100 * most >= percent * (F.col("n") + F.greatest(F.col("least") - most, F.lit(0))))
+              .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
+    # The members of a large bucket are dealt over parts; its strays go to each of them.
+    others = (placed.join(main.select("bucket", "parts"), "bucket")
+              .withColumn("part", F.pmod(F.xxhash64("class"), F.col("parts"))))
     # A pair that meets in several buckets comes out of its first one alone.
     first = F.array_intersect("x.bands", "y.bands")[0] == F.col("x.bucket")
-    rest = (strays.alias("x").join(placed.alias("y"), (F.col("x.bucket") == F.col("y.bucket"))
-                                   & (F.col("x.root") != F.col("y.root")) & _may_link("x", "y", percent) & first)
+    rest = (strays.alias("x").join(others.alias("y"), (F.col("x.bucket") == F.col("y.bucket"))
+                                   & (F.col("x.part") == F.col("y.part")) & (F.col("x.root") != F.col("y.root"))
+                                   & _may_link("x", "y", percent) & first)
             .select(F.greatest("x.class", "y.class").alias("a"), F.least("x.class", "y.class").alias("b")).distinct())
     more = materialize(_confirmed(rest, sets, percent), "links")
-    roots = connected_components(links.union(more))
+    roots = connected_components(roots.toDF("a", "b").union(more))
 
     named = classes.select("class", "doc_id").join(roots.toDF("class", "root"), "class", "left").select(
         "class", "doc_id", F.coalesce("root", "class").alias("root"))

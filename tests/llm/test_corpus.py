@@ -16,6 +16,7 @@ from barsmith.llm.exact_dedup import exact_duplicates
 from barsmith.llm.language import language_of_documents
 from barsmith.llm.line_dedup import drop_common_lines
 from barsmith.llm.mixing import mix_documents, rake
+from barsmith.llm import near_dedup
 from barsmith.llm.near_dedup import near_duplicates
 from barsmith.llm.pieces import Vocabulary, decode_documents, encode_documents, load_vocabulary
 from barsmith.llm.quality_model import quality_of_documents, text_features
@@ -113,8 +114,10 @@ def shingles(text):
     return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_equal_all_pairs(spark):
-    """Chains and a group of edited copies, against links between all pairs."""
+@pytest.mark.parametrize("part", [near_dedup.PART, 3])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, part):
+    """Chains and a group of edited copies, against links between all pairs; small parts split every bucket."""
+    monkeypatch.setattr(near_dedup, "PART", part)
     random = np.random.default_rng(3)
     base = [f"w{x}" for x in random.integers(0, 10000, 300)]
     texts = []
