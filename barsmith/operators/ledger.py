@@ -321,6 +321,36 @@ def audit_orders(intents: DataFrame, history: DataFrame) -> DataFrame:
             .select(*key, "signal_qty", "orders", "order_qty", "filled_qty", "result"))
 
 
+def reconcile_cash(snapshots: DataFrame, fills: DataFrame) -> DataFrame:
+    """Change of each account's cash since its previous snapshot, beside what its fills explain.
+
+    Of several snapshots at one time the largest cash counts.  A fill belongs
+    to the first snapshot at or after it; fills after the last snapshot wait
+    for the next one, and those up to an account's first explain nothing.
+    ``unexplained`` holds fees, deposits and errors, and is 0 below 0.0001.
+
+    The running count of snapshots numbers the spans between them, so one
+    aggregate by account and span gathers snapshot and fills together.
+    """
+    snaps = snapshots.where(F.col("snapshot_ts").isNotNull()).groupBy("account_id", F.col("snapshot_ts").alias("ts")).agg(
+        F.max("cash").alias("cash")).withColumn("snap", F.lit(1).cast("long"))
+    value = F.col("qty") * F.col("price")
+    moves = fills.select("account_id", "ts", "seq", F.when(F.upper("side") == "BUY", -value).otherwise(value).alias("value"))
+    events = (moves.withColumn("snap", F.lit(0).cast("long"))
+              .unionByName(snaps, allowMissingColumns=True))
+    # At equal times fills come first, so that the snapshot includes them.
+    events = running(events, ["account_id"], {"upto": ("sum", "snap")}, tiebreak=["snap", "seq"])
+    spans = events.groupBy("account_id", (F.col("upto") - F.col("snap")).alias("span")).agg(
+        F.max(F.when(F.col("snap") == 1, F.col("ts"))).alias("snapshot_ts"), F.max("cash").alias("cash"),
+        F.count_if(F.col("snap") == 0).alias("fills"), F.coalesce(F.sum("value"), F.lit(0.0)).alias("traded"))
+    ends = spans.where(F.col("snapshot_ts").isNotNull()).withColumn("state", F.struct("snapshot_ts", "cash"))
+    ends = previous(ends, ["account_id"], "state", "before", ts="snapshot_ts").where(F.col("before").isNotNull())
+    change = F.col("cash") - F.col("before.cash")
+    rest = change - F.col("traded")
+    return ends.select("account_id", "snapshot_ts", F.col("before.snapshot_ts").alias("prev_ts"), change.alias("change"),
+                       "fills", "traded", F.when(F.abs(rest) < 0.0001, 0.0).otherwise(rest).alias("unexplained"))
+
+
 def daily_order_activity(history: DataFrame) -> DataFrame:
     """Orders per account and New York day by outcome and side."""
     from barsmith.sources.orders import ORDER_COLUMNS

@@ -541,6 +541,11 @@ def position_reconciliation_job(spark, folder):
     return L.position_reconciliation(L.positions(_fills(spark, folder)), _t(spark, folder, "position_snapshots"))
 
 
+def reconcile_cash_job(spark, folder):
+    """Cash changes between broker snapshots, and what fills leave unexplained."""
+    return L.reconcile_cash(_t(spark, folder, "cash_snapshots"), order_fills_job(spark, folder))
+
+
 def daily_order_activity_job(spark, folder):
     """Orders per account and day by outcome and side."""
     return L.daily_order_activity(_t(spark, folder, "order_history"))

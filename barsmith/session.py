@@ -59,7 +59,6 @@ def shared_dir(spark: SparkSession) -> str:
 
         d = tempfile.mkdtemp(prefix="run-")
         spark.sparkContext.setCheckpointDir(d)
-        spark.conf.set("spark.checkpoint.dir", d)
     return d.rstrip("/")
 
 
