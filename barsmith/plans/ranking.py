@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.rules import condition_sql
 from barsmith.operators.joins import asof_join, triple_barrier
 from barsmith.operators.ledger import close_open_positions, trade_costs
+from barsmith.operators.series import previous
 from barsmith.operators.signals import cap_to_budget, size_signals, throttle_signals
 from barsmith.plans.backtest import EvalConfig, entry_candidates, entry_signals, frames, rule_features
 from barsmith.session import materialize
@@ -38,6 +39,34 @@ def _possible_entries(bars: DataFrame, conditions: list[str], sizes: DataFrame |
     return materialize(entries.join(exits, ["ticker", "ts"]), "exits")
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """A row for each number in ``holding``, and one for -1, the condition of the baseline, which always holds."""
+    return rows.withColumn("number", F.explode(F.array_append("holding", F.lit(-1))))
+
+
+def _crowded(entries: DataFrame, minutes: int) -> DataFrame:
+    """``(ticker, ts)`` of the entries with another one of their ticker less than ``minutes`` away.
+
+    The cooldown of a strategy can drop only these: it takes some of the
+    entries, so the gaps between those it takes are no smaller.
+    """
+    near = previous(entries.select("ticker", "ts"), ["ticker"], "ts", "before").where(
+        F.col("ts") < F.col("before") + F.expr(f"INTERVAL {int(minutes)} MINUTES"))
+    both = near.select("ticker", F.explode(F.array("before", "ts")).alias("ts"))
+    return materialize(both.distinct(), "crowded")
+
+
+def _trade_sums(entries: DataFrame, bars: DataFrame, key: str, cfg: EvalConfig) -> DataFrame:
+    """Number of entries, fees and cash flow of all trades that follow from the entries of each ``key``."""
+    buys = entries.select(key, "ticker", F.lit("BUY").alias("side"), "price", "qty")
+    sells = entries.where("exit_ts IS NOT NULL").select(key, "ticker", F.lit("SELL").alias("side"),
+                                                        F.col("exit_price").alias("price"), "qty")
+    trades = buys.union(sells)
+    trades = trades.union(close_open_positions(trades, bars, (key,)).select(*trades.columns))
+    return trade_costs(trades, cfg.per_share, cfg.bps).groupBy(key).agg(
+        F.count_if(F.col("side") == "BUY").alias("entries"), F.sum("fee").alias("fees"), F.sum("cash_flow").alias("net_pnl"))
+
+
 def rank_rule_documents(bars: DataFrame, docs: DataFrame, checked: DataFrame, sizes: DataFrame | None = None,
                         annotations: DataFrame | None = None, cfg: EvalConfig = EvalConfig()) -> DataFrame:
     """What each rule document would have earned, best first, with a baseline that has no conditions.
@@ -50,6 +79,8 @@ def rank_rule_documents(bars: DataFrame, docs: DataFrame, checked: DataFrame, si
     Every distinct condition is tested once for each possible entry.  Documents
     with the same conditions are evaluated as one.  Entries meet a document by one
     of its conditions, the one that holds least often, so most never meet.
+    Entries that no cooldown can drop are summed up first by the conditions that
+    hold there, and documents meet these sums; only the others meet them singly.
     ``cfg`` needs a barrier, as exits at crosses depend on earlier entries.
     """
     if not cfg.barriers:
@@ -64,24 +95,25 @@ def rank_rule_documents(bars: DataFrame, docs: DataFrame, checked: DataFrame, si
     candidates = materialize(docs.select("doc_id").distinct().join(own, "doc_id").union(baseline), "candidates")
 
     entries = _possible_entries(bars, conditions, sizes, annotations, replace(cfg, conditions=()))
-    # Number -1 stands for the condition of the baseline, which always holds.
-    entries = entries.withColumn("number", F.explode(F.array_append("holding", F.lit(-1))))
     sets = candidates.select("needed").distinct().withColumn("set", F.array_join("needed", ","))
-    frequency = entries.groupBy("number").agg(F.count("*").alias("n"))
-    keys = (sets.withColumn("number", F.explode(F.when(F.size("needed") == 0, F.array(F.lit(-1))).otherwise(F.col("needed"))))
-            .join(frequency, "number", "left").groupBy("set", "needed")
-            .agg(F.min_by("number", F.struct(F.coalesce("n", F.lit(0)), "number")).alias("number")))
-    chosen = (entries.join(keys, "number").where(F.size(F.array_except("needed", "holding")) == 0)
-              .select("set", "ticker", "ts", "price", "qty", "exit_ts", "exit_price"))
-    kept = materialize(throttle_signals(materialize(chosen, "chosen"), cfg.cooldown, ("set", "ticker")), "kept")
-
-    buys = kept.select("set", "ticker", F.lit("BUY").alias("side"), "price", "qty")
-    sells = kept.where("exit_ts IS NOT NULL").select("set", "ticker", F.lit("SELL").alias("side"),
-                                                     F.col("exit_price").alias("price"), "qty")
-    trades = buys.union(sells)
-    trades = trades.union(close_open_positions(trades, bars, ("set",)).select(*trades.columns))
-    sums = trade_costs(trades, cfg.per_share, cfg.bps).groupBy("set").agg(
-        F.count_if(F.col("side") == "BUY").alias("entries"), F.sum("fee").alias("fees"), F.sum("cash_flow").alias("net_pnl"))
+    frequency = _numbered(entries).groupBy("number").agg(F.count("*").alias("n"))
+    keys = materialize(
+        sets.withColumn("number", F.explode(F.when(F.size("needed") == 0, F.array(F.lit(-1))).otherwise(F.col("needed"))))
+        .join(frequency, "number", "left").groupBy("set", "needed")
+        .agg(F.min_by("number", F.struct(F.coalesce("n", F.lit(0)), "number")).alias("number")), "keys")
+
+    def chosen(rows):
+        """Each row with every set whose conditions all hold there."""
+        return _numbered(rows).join(keys, "number").where(F.size(F.array_except("needed", "holding")) == 0)
+
+    crowded = _crowded(entries, cfg.cooldown)
+    apart = entries.join(crowded, ["ticker", "ts"], "left_anti")
+    sums = chosen(materialize(_trade_sums(apart, bars, "holding", cfg), "sums")).select("set", "entries", "fees", "net_pnl")
+    rivals = materialize(chosen(entries.join(crowded, ["ticker", "ts"], "left_semi"))
+                         .select("set", "ticker", "ts", "price", "qty", "exit_ts", "exit_price"), "rivals")
+    kept = materialize(throttle_signals(rivals, cfg.cooldown, ("set", "ticker")), "kept")
+    sums = sums.union(_trade_sums(kept, bars, "set", cfg)).groupBy("set").agg(
+        *[F.sum(c).alias(c) for c in ("entries", "fees", "net_pnl")])
     return (candidates.withColumn("set", F.array_join("needed", ",")).join(sums, "set", "left")
             .fillna(0, ["entries", "fees", "net_pnl"])
             .select("doc_id", "conditions", "entries", "fees", "net_pnl").orderBy(F.desc("net_pnl")))

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsmith.functions.time import local_date
-from barsmith.operators.signals import document_conditions
-from barsmith.plans import jobs
+from barsmith.operators.signals import document_conditions, throttle_signals
+from barsmith.plans import jobs, ranking
 from barsmith.plans.backtest import EvalConfig, trade_ledger
 
 
@@ -53,6 +53,20 @@ def test_ranked_figures_of_other_documents(spark, data_dir):
         assert row.net_pnl == pytest.approx(alone.cash_flow.sum())
 
 
+@pytest.mark.parametrize("cooldown", [5, 45])
+def test_only_crowded_entries_are_throttled(spark, data_dir, monkeypatch, cooldown):
+    """5-minute bars are never closer than 5 minutes; with a longer cooldown the figures stay those of a ledger."""
+    folder, throttled = os.path.join(data_dir, "sf0.01"), []
+    monkeypatch.setattr(ranking, "throttle_signals", lambda s, *rest: throttled.append(s.count()) or throttle_signals(s, *rest))
+    bars, cfg = jobs._staged_bars(spark, folder), replace(EvalConfig(), cooldown=cooldown)
+    got = ranking.rank_rule_documents(bars, jobs._t(spark, folder, "rule_docs"), jobs.validate_rule_conditions_job(spark, folder),
+                                      cfg=cfg).where("doc_id IS NULL").first()
+    alone = trade_ledger(bars, cfg=cfg).toPandas()
+    assert (throttled[0] > 0) == (cooldown > 5)
+    assert got.entries == (alone.side == "BUY").sum() > 0
+    assert (got.fees, got.net_pnl) == pytest.approx((alone.fee.sum(), alone.cash_flow.sum()))
+
+
 def test_drawdown_equals_plain_python(spark, folder, ledger):
     got = jobs.portfolio_drawdown_job(spark, folder).orderBy("session").toPandas()
     bars = jobs.clean_bars_job(spark, folder).withColumn("session", local_date("ts")).toPandas().sort_values("ts")
