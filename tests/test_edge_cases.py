@@ -112,6 +112,16 @@ def test_a_late_fill_takes_its_place():
     assert last[["qty", "avg_cost", "last_price"]].values.tolist() == [[5, 2.0, 2.0]]
 
 
+def test_one_state_holds_all_tickers_of_an_account():
+    frame = lambda rows: pd.DataFrame([(t, s, q, p, pd.Timestamp(2024, 1, 2, 15, m), m) for t, s, q, p, m in rows],
+                                      columns=["ticker", "side", "qty", "price", "ts", "seq"])
+    state = State()
+    first = next(_update_positions((1,), iter([frame([("A", "BUY", 10, 1.0, 0), ("B", "BUY", 5, 2.0, 1)])]), state))
+    assert first.values.tolist() == [[1, "A", 10, 1.0, 1.0], [1, "B", 5, 2.0, 2.0]]
+    later = next(_update_positions((1,), iter([frame([("B", "SELL", 2, 3.0, 2)])]), state))
+    assert later.values.tolist() == [[1, "B", 3, 2.0, 3.0]]
+
+
 def test_a_late_bar_leaves_later_decisions_right():
     # A made-up price path that swings, so that the averages cross often.
     closes = [100 + (i % 40 if i % 80 < 40 else 40 - i % 40) * 0.1 for i in range(380)]
