@@ -5,6 +5,9 @@ import os
 import pytest
 
 from barsmith.plans import jobs
+from barsmith.session import prepare
+from barsmith.sources.bars import normalize_raw
+from barsmith.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -33,3 +36,11 @@ def test_no_pairs_and_no_single_partition(spark, folder, name):
 def test_top_k_limits_rows_before_the_shuffle(spark, folder, name):
     p = plan(getattr(jobs, name + "_job")(spark, folder))
     assert "WindowGroupLimit" in p
+
+
+def test_tickers_are_upper_cased_without_icu(spark, folder, capsys):
+    """ICU's case tables take every new executor many seconds to build."""
+    normalize_raw(read_table(prepare(spark), folder, "minute_bars")).explain("codegen")
+    code = capsys.readouterr().out
+    assert "Upper.execBinary" in code
+    assert "execBinaryICU" not in code
